@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WHITESPACE_RUN = r"\p{IsWhite_Space}+"
 EDGE_WHITESPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
@@ -36,16 +37,22 @@ def is_blank(c: Column) -> Column:
     return F.regexp_replace(c, WHITESPACE_RUN, "") == F.lit("")
 
 
-def _nfc_value(x):
-    if x is None or isinstance(x, float):
-        return None
-    return x if unicodedata.is_normalized("NFC", x) else unicodedata.normalize("NFC", x)
+def _make_nfc():
+    # Built inside a function so the UDF body travels to executors by value and needs
+    # nothing from this package on the workers.
+    def to_nfc(x):
+        if not isinstance(x, str):
+            return None
+        return x if unicodedata.is_normalized("NFC", x) else unicodedata.normalize("NFC", x)
 
+    def nfc_series(s: pd.Series) -> pd.Series:
+        return s.map(to_nfc, na_action="ignore")
 
-@F.pandas_udf("string")
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC form; NULL stays NULL."""
-    return s.map(_nfc_value, na_action="ignore")
+    return F.pandas_udf(nfc_series, T.StringType())
+
+
+nfc = _make_nfc()
+nfc.__doc__ = "Unicode NFC form of a string column (Arrow-batched pandas UDF); NULL stays NULL."
 
 
 def title_key(c: Column) -> Column:
