@@ -16,7 +16,44 @@ from propflow.functions import json_values as J
 from propflow.functions.outcomes import EMPTY, ERROR, GONE, OK, with_outcome
 from propflow.operators.pages import page_id_counts, page_ids
 
-_LATEST = F.struct("fetched_at", "fetch_id")
+def _latest():
+    return F.struct("fetched_at", "fetch_id")
+
+
+# Outcome rules in SQL over a table named detail_responses (used to check the plan).
+FETCH_OUTCOMES_SQL = """
+SELECT fetch_id, run_id, list_id,
+       CASE WHEN status = 404 THEN 'gone'
+            WHEN status IS NULL AND lower(error) LIKE '%not found%' THEN 'gone'
+            WHEN status BETWEEN 200 AND 299 THEN
+                 CASE WHEN payload IS NULL OR NOT json_valid(payload) THEN 'error'
+                      WHEN json_type(payload) = 'NULL' THEN 'empty'
+                      ELSE 'ok' END
+            ELSE 'error' END AS outcome
+FROM detail_responses
+"""
+
+CRAWL_FRONTIER_SQL = """
+SELECT r.list_id FROM id_registry r
+WHERE r.list_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM raw_store s WHERE s.id = CAST(r.list_id AS VARCHAR))
+"""
+
+RETRY_HISTORY_SQL = """
+WITH rated AS (""" + FETCH_OUTCOMES_SQL.replace("fetch_id, run_id, list_id,",
+                                                "fetch_id, run_id, list_id, fetched_at,") + """),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY list_id ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM rated)
+SELECT list_id,
+       count(*) AS attempts,
+       count(DISTINCT run_id) AS n_runs,
+       min(fetched_at) AS first_fetched_at,
+       max(fetched_at) AS last_fetched_at,
+       max(CASE WHEN rn = 1 THEN outcome END) AS last_outcome,
+       CAST(count(*) FILTER (WHERE outcome IN ('error', 'empty')) AS BIGINT) AS n_errors
+FROM ranked GROUP BY list_id
+"""
 
 
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
@@ -35,7 +72,7 @@ def latest_ok_documents(responses: DataFrame) -> DataFrame:
     """Per list_id with an ok response, the payload of its latest one (fetched_at, fetch_id)."""
     ok = with_outcome(responses).where(F.col("outcome") == OK)
     return (ok.groupBy("list_id")
-            .agg(F.max_by("payload", _LATEST).alias("payload")))
+            .agg(F.max_by("payload", _latest()).alias("payload")))
 
 
 def store_after(store: DataFrame, responses: DataFrame) -> DataFrame:
@@ -104,7 +141,7 @@ def response_summary(responses: DataFrame) -> DataFrame:
                  F.countDistinct("run_id").alias("n_runs"),
                  F.min("fetched_at").alias("first_fetched_at"),
                  F.max("fetched_at").alias("last_fetched_at"),
-                 F.max_by("outcome", _LATEST).alias("last_outcome"),
+                 F.max_by("outcome", _latest()).alias("last_outcome"),
                  F.count_if(F.col("outcome").isin(ERROR, EMPTY)).cast("bigint").alias("n_errors")))
 
 
@@ -112,7 +149,7 @@ def next_frontier(registered: DataFrame, store: DataFrame, responses: DataFrame)
     """Registered ids still without a stored document, with their last outcome and attempts."""
     pending = crawl_frontier(registered, store)
     last = (with_outcome(responses).groupBy("list_id")
-            .agg(F.max_by("outcome", _LATEST).alias("last_outcome"),
+            .agg(F.max_by("outcome", _latest()).alias("last_outcome"),
                  F.count(F.lit(1)).alias("attempts")))
     return (pending.join(last, "list_id", "left")
             .select("list_id", "last_outcome",

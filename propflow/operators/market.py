@@ -15,6 +15,43 @@ from propflow.functions.text import collapse_whitespace, nfc, strip_whitespace
 from propflow.operators.listings import local_date, serving_snapshot, utc_date_of_millis
 
 
+# The same report in SQL over a table named flat_listings (used to check the plan).
+MARKET_SUMMARY_SQL = """
+SELECT region, category,
+       count(*) AS n_listings,
+       CAST(count(*) FILTER (WHERE company_ad) AS BIGINT) AS n_company,
+       max(list_time) AS last_list_time
+FROM flat_listings
+GROUP BY region, category
+"""
+
+WEEKLY_LISTING_VOLUME_SQL = """
+WITH rows AS (
+  SELECT DISTINCT category, list_id, CAST(floor(list_time / 86400000) AS BIGINT) AS day
+  FROM flat_listings WHERE list_id IS NOT NULL AND list_time IS NOT NULL),
+windows AS (
+  SELECT category, list_id, day - k AS start_day FROM rows, range(0, 7) AS t(k))
+SELECT category,
+       make_timestamp(start_day * 86400000000) AS window_start,
+       make_timestamp((start_day + 7) * 86400000000) AS window_end,
+       count(DISTINCT list_id) AS n_listings
+FROM windows GROUP BY category, start_day
+"""
+
+PRICE_CHANGE_HISTORY_SQL = """
+WITH versions AS (
+  SELECT DISTINCT list_id, list_time, ad_id, price FROM flat_listings
+  WHERE list_id IS NOT NULL AND list_time IS NOT NULL AND price IS NOT NULL),
+ordered AS (
+  SELECT *, lag(price) OVER (PARTITION BY list_id
+                             ORDER BY list_time, ad_id NULLS FIRST, price) AS prev_price
+  FROM versions)
+SELECT list_id, list_time, ad_id, prev_price, price,
+       CASE WHEN prev_price <> 0 THEN CAST(price - prev_price AS DOUBLE) / prev_price END AS change
+FROM ordered WHERE prev_price IS NOT NULL AND price <> prev_price
+"""
+
+
 def market_summary(df: DataFrame) -> DataFrame:
     """Per (region, category): rows, rows from businesses, latest posting time."""
     return (df.groupBy("region", "category")
