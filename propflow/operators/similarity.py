@@ -11,11 +11,14 @@ that share a band bucket are ever paired -- never all listings of a group.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from propflow.functions.text import TERM, WHITESPACE_RUN, nfc, strip_whitespace, title_key
+from propflow.functions.text import TERM, nfc, strip_whitespace, title_key
 from propflow.operators.listings import NEWEST_THEN_PRICE, serving_snapshot
+from propflow.storage import cut_lineage
 
 
 def subject_terms(subject):
@@ -48,30 +51,67 @@ def duplicate_listings(flat: DataFrame) -> DataFrame:
             .select("phone", "title", "list_ids", F.size("list_ids").cast("int").alias("n")))
 
 
-def body_shingle_hashes(snap: DataFrame, min_words: int = 30) -> DataFrame:
-    """``list_id, hs``: sorted distinct 64-bit hashes of the 3-word shingles of each body
-    (NFC, lower case, split on White_Space); bodies under ``min_words`` words left out."""
-    words = F.filter(F.split(F.lower(nfc(F.col("body"))), WHITESPACE_RUN),
-                     lambda w: w != F.lit(""))
-    with_words = snap.select("list_id", words.alias("w")).where(F.size("w") >= min_words)
-    shingles = F.expr("transform(sequence(0, size(w) - 3), "
-                      "i -> xxhash64(concat_ws(' ', w[i], w[i + 1], w[i + 2])))")
-    return with_words.select("list_id", F.array_sort(F.array_distinct(shingles)).alias("hs"))
+def _make_minhash(bands: int, rows: int, min_words: int):
+    # Built inside a function so the UDF body travels to executors by value.
+    import unicodedata
+
+    import numpy as np
+    import regex
+    import xxhash
+
+    whitespace = regex.compile(r"\p{White_Space}+")
+    n_hashes = bands * rows
+    seeds = np.array([xxhash.xxh64_intdigest(str(k)) for k in range(n_hashes)], dtype=np.uint64)
+    band_seeds = seeds[:bands] ^ np.uint64(0x9E3779B97F4A7C15)
+
+    def mix(z):
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return z ^ (z >> np.uint64(31))
+
+    def one(body):
+        if not isinstance(body, str):
+            return None
+        words = [w for w in whitespace.split(unicodedata.normalize("NFC", body).lower()) if w]
+        if len(words) < min_words:
+            return None
+        hs = np.unique(np.array([xxhash.xxh64_intdigest(" ".join(words[i:i + 3]))
+                                 for i in range(len(words) - 2)], dtype=np.uint64))
+        with np.errstate(over="ignore"):
+            sig = mix(hs[None, :] ^ seeds[:, None]).min(axis=1).reshape(bands, rows)
+            keys = band_seeds.copy()
+            for j in range(rows):
+                keys = mix(keys ^ sig[:, j])
+        return {"hs": hs.view(np.int64).tolist(), "bands": keys.view(np.int64).tolist()}
+
+    def minhash(bodies: pd.Series) -> pd.DataFrame:
+        out = [one(b) for b in bodies]
+        return pd.DataFrame({"hs": [o and o["hs"] for o in out],
+                             "bands": [o and o["bands"] for o in out]})
+
+    udf = F.pandas_udf(minhash, T.StructType([
+        T.StructField("hs", T.ArrayType(T.LongType())),
+        T.StructField("bands", T.ArrayType(T.LongType()))]))
+    # Marked non-deterministic only so the optimizer evaluates it once per row instead of
+    # once per field read from its result.
+    return udf.asNondeterministic()
 
 
 def near_duplicate_listings(flat: DataFrame, threshold: float = 0.8, bands: int = 16,
-                            rows: int = 8) -> DataFrame:
+                            rows: int = 8, min_words: int = 30) -> DataFrame:
     """Pairs of current listings (``list_id_a < list_id_b`` as text) whose description
-    shingle sets have exact Jaccard similarity of at least ``threshold``."""
-    snap = serving_snapshot(flat, NEWEST_THEN_PRICE)
-    docs = body_shingle_hashes(snap)
-    n_hashes = bands * rows
-    signature = F.expr(f"transform(sequence(0, {n_hashes - 1}), "
-                       "k -> array_min(transform(hs, h -> xxhash64(h, k))))")
-    band_keys = F.expr(f"transform(sequence(0, {bands - 1}), "
-                       f"b -> xxhash64(b, slice(sig, b * {rows} + 1, {rows})))")
-    buckets = (docs.select("list_id", signature.alias("sig"))
-               .select("list_id", F.posexplode(band_keys).alias("band", "bucket")))
+    shingle sets have Jaccard similarity of at least ``threshold``.
+
+    Shingles are compared as 64-bit hashes, so the reported similarity is exact up to
+    hash collisions (odds about n^2 / 2^64 for n shingles)."""
+    snap = serving_snapshot(flat, NEWEST_THEN_PRICE).select("list_id", "body")
+    # Hashing descriptions is CPU work in Python workers: spread it over every core.
+    snap = snap.repartition(flat.sparkSession.sparkContext.defaultParallelism * 2, "list_id")
+    docs = (snap.select("list_id", _make_minhash(bands, rows, min_words)(F.col("body")).alias("m"))
+            .where(F.col("m").isNotNull())
+            .select("list_id", F.col("m.hs").alias("hs"), F.col("m.bands").alias("bands")))
+    docs = cut_lineage(docs)
+    buckets = docs.select("list_id", F.posexplode("bands").alias("band", "bucket"))
     a = buckets.select(F.col("list_id").alias("list_id_a"), "band", "bucket")
     b = buckets.select(F.col("list_id").alias("list_id_b"), "band", "bucket")
     candidates = (a.join(b, ["band", "bucket"])
