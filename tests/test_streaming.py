@@ -132,7 +132,7 @@ def test_listing_volume(spark, landing, scratch):
     got = {(r.region, int(r.window_start.timestamp() * 1000)): r.n_listings
            for r in J.listing_volume_result(spark, out).collect()}
     assert got == dict(want)
-    ledger = spark.read.parquet(os.path.join(out, "ledger"))
+    ledger = J.listing_volume_ledger(spark, out)
     assert ledger.agg({"n_late": "sum"}).first()[0] == sum(
         1 for _, v, kept in _watermarked() if not kept and v["list_time"] is not None)
 
