@@ -20,6 +20,33 @@ def _latest():
     return F.struct("fetched_at", "fetch_id")
 
 
+def rated(responses: DataFrame) -> DataFrame:
+    """Responses with their ``outcome``; a table that already has one is used as it is."""
+    return responses if "outcome" in responses.columns else with_outcome(responses)
+
+
+def ids_on_pages(pages: DataFrame) -> DataFrame:
+    """Id elements of ok pages with their page keys and fetch time; already exploded page
+    ids (a table with ``pos``) are used as they are."""
+    if "pos" in pages.columns:
+        return pages
+    return page_ids(pages, keep=["fetch_id", "run_id", "page", "fetched_at"])
+
+
+def narrow_log(responses: DataFrame) -> DataFrame:
+    """The response log without bodies: ids, cycle, time and outcome. Jobs that ask many
+    questions of the log classify it once into this table instead of parsing every
+    payload again for each question."""
+    return rated(responses).select("fetch_id", "run_id", "list_id", "fetched_at", "outcome")
+
+
+def stored_keys(store: DataFrame, responses: DataFrame) -> DataFrame:
+    """Keys of the store after all responses (no payloads needed)."""
+    fetched = (rated(responses).where(F.col("outcome") == OK)
+               .select(F.col("list_id").cast("string").alias("id")))
+    return store.select("id").unionByName(fetched).distinct()
+
+
 # Outcome rules in SQL over a table named detail_responses (used to check the plan).
 FETCH_OUTCOMES_SQL = """
 SELECT fetch_id, run_id, list_id,
@@ -58,7 +85,7 @@ FROM ranked GROUP BY list_id
 
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """One row per detail response with its outcome."""
-    return with_outcome(responses).select("fetch_id", "run_id", "list_id", "outcome")
+    return rated(responses).select("fetch_id", "run_id", "list_id", "outcome")
 
 
 def crawl_frontier(registry: DataFrame, store: DataFrame) -> DataFrame:
@@ -70,7 +97,7 @@ def crawl_frontier(registry: DataFrame, store: DataFrame) -> DataFrame:
 
 def latest_ok_documents(responses: DataFrame) -> DataFrame:
     """Per list_id with an ok response, the payload of its latest one (fetched_at, fetch_id)."""
-    ok = with_outcome(responses).where(F.col("outcome") == OK)
+    ok = rated(responses).where(F.col("outcome") == OK)
     return (ok.groupBy("list_id")
             .agg(F.max_by("payload", _latest()).alias("payload")))
 
@@ -97,10 +124,10 @@ def registry_after(registry: DataFrame, pages: DataFrame, responses: DataFrame)
     """Saved and discovered ids minus those found gone, unless an ok page listed the id
     again later than its latest gone response. One shuffle, keyed by list_id."""
     none_ts = F.lit(None).cast("timestamp")
-    seen = page_ids(pages, keep=["fetched_at"]).select(
+    seen = ids_on_pages(pages).select(
         "list_id", F.col("fetched_at").alias("seen_at"), none_ts.alias("gone_at"),
         F.lit(True).alias("candidate"))
-    gone = (with_outcome(responses).where(F.col("outcome") == GONE)
+    gone = (rated(responses).where(F.col("outcome") == GONE)
             .select("list_id", none_ts.alias("seen_at"), F.col("fetched_at").alias("gone_at"),
                     F.lit(False).alias("candidate")))
     saved = registry.select("list_id", none_ts.alias("seen_at"), none_ts.alias("gone_at"),
@@ -116,7 +143,7 @@ def registry_after(registry: DataFrame, pages: DataFrame, responses: DataFrame)
 
 
 def gone_ids(responses: DataFrame) -> DataFrame:
-    return (with_outcome(responses).where(F.col("outcome") == GONE)
+    return (rated(responses).where(F.col("outcome") == GONE)
             .select("list_id").distinct())
 
 
@@ -135,7 +162,7 @@ def crawl_totals(registered: DataFrame, store: DataFrame) -> DataFrame:
 
 def response_summary(responses: DataFrame) -> DataFrame:
     """Per requested id: attempts, cycles, first/last fetch, last outcome, failures."""
-    return (with_outcome(responses)
+    return (rated(responses)
             .groupBy("list_id")
             .agg(F.count(F.lit(1)).alias("attempts"),
                  F.countDistinct("run_id").alias("n_runs"),
@@ -148,7 +175,7 @@ def response_summary(responses: DataFrame) -> DataFrame:
 def next_frontier(registered: DataFrame, store: DataFrame, responses: DataFrame) -> DataFrame:
     """Registered ids still without a stored document, with their last outcome and attempts."""
     pending = crawl_frontier(registered, store)
-    last = (with_outcome(responses).groupBy("list_id")
+    last = (rated(responses).groupBy("list_id")
             .agg(F.max_by("outcome", _latest()).alias("last_outcome"),
                  F.count(F.lit(1)).alias("attempts")))
     return (pending.join(last, "list_id", "left")
@@ -160,7 +187,7 @@ def listing_status(registry: DataFrame, pages: DataFrame, responses: DataFrame,
                    store: DataFrame, registered: DataFrame, stored: DataFrame) -> DataFrame:
     """Every id the crawl knows, labelled gone, stored, new or pending."""
     known = (registry.select("list_id")
-             .unionByName(page_ids(pages, keep=[]).select("list_id"))
+             .unionByName(ids_on_pages(pages).select("list_id"))
              .unionByName(responses.select("list_id"))
              .unionByName(store.where(F.col("id").rlike("^[0-9]+$"))
                           .select(F.col("id").try_cast("bigint").alias("list_id")))
@@ -188,9 +215,9 @@ def crawl_run_report(pages: DataFrame, responses: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("pages"),
                       F.count_if(~F.col("ok")).alias("pages_failed"),
                       F.sum("n_ids").alias("ids_seen")))
-    distinct_side = (page_ids(pages, keep=["run_id"]).select("run_id", "list_id").distinct()
+    distinct_side = (ids_on_pages(pages).select("run_id", "list_id").distinct()
                      .groupBy("run_id").agg(F.count(F.lit(1)).alias("distinct_ids")))
-    detail_side = (with_outcome(responses).groupBy("run_id")
+    detail_side = (rated(responses).groupBy("run_id")
                    .agg(F.count(F.lit(1)).alias("details"),
                         *[F.count_if(F.col("outcome") == o).alias(f"n_{o}")
                           for o in (OK, EMPTY, GONE, ERROR)]))
@@ -205,8 +232,8 @@ def crawl_run_report(pages: DataFrame, responses: DataFrame) -> DataFrame:
 def time_on_market(store: DataFrame, responses: DataFrame) -> DataFrame:
     """For ids with a gone response: posting time from the newest known document and
     days between posting and the first gone response."""
-    rated = with_outcome(responses)
-    gone = (rated.where(F.col("outcome") == GONE).groupBy("list_id")
+    log = rated(responses)
+    gone = (log.where(F.col("outcome") == GONE).groupBy("list_id")
             .agg(F.min("fetched_at").alias("gone_at")))
     fetched = latest_ok_documents(responses).select("list_id", F.col("payload").alias("_fetched"))
     cand = gone.join(fetched, "list_id", "left")

@@ -14,26 +14,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propflow.functions.outcomes import GONE, OK, with_outcome
-from propflow.operators.pages import page_ids
+from propflow.functions.outcomes import GONE, OK
+from propflow.operators.crawl_state import ids_on_pages, rated
 
 
-def _events(pages: DataFrame, responses: DataFrame) -> DataFrame:
-    adds = page_ids(pages, keep=["run_id", "fetched_at", "fetch_id"]).select(
+def _events(page_rows: DataFrame, responses: DataFrame) -> DataFrame:
+    adds = ids_on_pages(page_rows).select(
         "list_id", "run_id", "fetched_at", "fetch_id", F.lit(True).alias("is_add"))
-    removes = (with_outcome(responses).where(F.col("outcome") == GONE)
+    removes = (rated(responses).where(F.col("outcome") == GONE)
                .select("list_id", "run_id", "fetched_at", "fetch_id", F.lit(False).alias("is_add")))
     return adds.unionByName(removes).where(F.col("list_id").isNotNull())
 
 
 def cycle_state_replay(registry: DataFrame, store: DataFrame, pages: DataFrame,
-                       responses: DataFrame) -> DataFrame:
+                       responses: DataFrame, page_rows: DataFrame | None = None) -> DataFrame:
+    """Per cycle (run_id of either log): registered, stored and pending counts after the
+    cycle, and ids added to or removed from the registry during it. ``page_rows`` may
+    hold the pages' id elements already exploded (``ids_on_pages``)."""
     saved = registry.select("list_id").where(F.col("list_id").isNotNull()).distinct() \
         .withColumn("reg0", F.lit(True))
     store_keys = store.select(F.col("id").alias("key")).distinct().withColumn("store0", F.lit(True))
 
     # Registry: per id, the state before and after each of its events.
-    ev = _events(pages, responses).join(saved, "list_id", "left") \
+    ev = _events(pages if page_rows is None else page_rows, responses) \
+        .join(saved, "list_id", "left") \
         .withColumn("reg0", F.coalesce("reg0", F.lit(False)))
     order = Window.partitionBy("list_id").orderBy("run_id", "fetched_at", "fetch_id", "is_add")
     ev = ev.withColumn("before", F.coalesce(F.lag("is_add").over(order), F.col("reg0")))
@@ -46,7 +50,7 @@ def cycle_state_replay(registry: DataFrame, store: DataFrame, pages: DataFrame,
                     F.bool_or(~F.col("is_add") & F.col("before")).alias("removed")))
 
     # Store: the cycle of each id's first ok response.
-    first_ok = (with_outcome(responses).where(F.col("outcome") == OK)
+    first_ok = (rated(responses).where(F.col("outcome") == OK)
                 .groupBy("list_id").agg(F.min("run_id").alias("run_id"))
                 .withColumn("stored_now", F.lit(True)))
 

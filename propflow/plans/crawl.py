@@ -19,7 +19,7 @@ from propflow.operators import pages as P
 from propflow.operators.replay import cycle_state_replay as _replay
 from propflow.sources.saved_files import load_registry
 from propflow.sources.tables import read_table
-from propflow.storage import new_run_dir
+from propflow.storage import cut_lineage, new_run_dir
 from propflow.streaming.fetch import archive_transport, response_log, run_fetch
 
 
@@ -144,11 +144,15 @@ def detail_fetch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _state(spark, tables_dir):
+    """Registry and store after all cycles. Pages and the response log are parsed once,
+    into narrow tables (ids, times, outcomes) that every later question reads."""
     registry, store, pages, responses = _tables(spark, tables_dir, "id_registry", "raw_store",
                                                 "page_responses", "detail_responses")
-    registered = C.registry_after(registry, pages, responses)
-    stored = C.store_after(store, responses)
-    return registry, store, pages, responses, registered, stored
+    page_rows = cut_lineage(C.ids_on_pages(pages), "page-ids")
+    log = cut_lineage(C.narrow_log(responses), "response-outcomes")
+    registered = C.registry_after(registry, page_rows, log)
+    stored = C.stored_keys(store, log)
+    return registry, store, page_rows, log, registered, stored
 
 
 def crawl_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,7 +188,9 @@ def time_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cycle_state_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry, store, pages, responses = _tables(spark, tables_dir, "id_registry", "raw_store",
                                                 "page_responses", "detail_responses")
-    return _replay(registry, store, pages, responses)
+    page_rows = cut_lineage(C.ids_on_pages(pages), "page-ids")
+    log = cut_lineage(C.narrow_log(responses), "response-outcomes")
+    return _replay(registry, store, pages, log, page_rows)
 
 
 # ----------------------------------------------------------------------------- resumable fetch
