@@ -23,7 +23,9 @@ TERM = r"[\p{L}\p{M}\p{Nd}]+"
 
 def collapse_whitespace(c: Column) -> Column:
     """Runs of White_Space -> one ASCII space, ends trimmed, empty -> NULL."""
-    tidy = F.regexp_replace(F.regexp_replace(c, WHITESPACE_RUN, " "), r"^ | $", "")
+    # After the runs become single ASCII spaces, Spark's trim (which strips ASCII spaces)
+    # finishes the job without a second regex pass.
+    tidy = F.trim(F.regexp_replace(c, WHITESPACE_RUN, " "))
     return F.nullif(tidy, F.lit(""))
 
 
