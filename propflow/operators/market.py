@@ -208,3 +208,41 @@ def price_change_history(flat: DataFrame) -> DataFrame:
                     (F.col("price") - F.col("prev_price")).cast("double") / F.col("prev_price"))
     return (with_prev.where(F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price")))
             .select("list_id", "list_time", "ad_id", "prev_price", "price", change.alias("change")))
+
+
+def seller_concentration(flat: DataFrame, k: int = 10) -> DataFrame:
+    """Per region, over current listings with a seller phone: listings, sellers, the share of
+    listings held by the ``k`` largest sellers, and the Herfindahl-Hirschman index
+    (sum of squared seller shares; 1 means one seller holds everything)."""
+    snap = serving_snapshot(flat)
+    per_seller = (snap.select("region", seller_phone(F.col("phone")).alias("phone"))
+                  .where(F.col("region").isNotNull() & F.col("phone").isNotNull())
+                  .groupBy("region", "phone").agg(F.count(F.lit(1)).alias("n")))
+    totals = per_seller.groupBy("region").agg(
+        F.sum("n").alias("n_listings"), F.count(F.lit(1)).alias("n_sellers"),
+        (F.sum(F.col("n") * F.col("n")) / (F.sum("n") * F.sum("n"))).alias("hhi"))
+    order = Window.partitionBy("region").orderBy(F.desc("n"), F.asc("phone"))
+    top = (per_seller.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+           .groupBy("region").agg(F.sum("n").alias("n_top")))
+    return (totals.join(top, "region")
+            .select("region", F.col("n_listings").cast("bigint").alias("n_listings"),
+                    "n_sellers", (F.col("n_top") / F.col("n_listings")).alias("top_share"),
+                    "hhi"))
+
+
+def monthly_price_index(flat: DataFrame) -> DataFrame:
+    """Median asking price per m² of sale listing versions per NFC province, NFC district and
+    UTC month, with the change against the district's previous month that has listings."""
+    versions = (flat.where((F.col("type") == "sale") & (F.col("price") > 0) & (F.col("area") > 0)
+                           & F.col("list_id").isNotNull() & F.col("list_time").isNotNull())
+                .select("list_id", "list_time", "price", "area", "region_name", "area_name")
+                .distinct())
+    monthly = (versions.select(nfc(F.col("region_name")).alias("region_name"),
+                               nfc(F.col("area_name")).alias("area_name"),
+                               F.trunc(utc_date_of_millis(F.col("list_time")), "month").alias("month"),
+                               (F.col("price") / F.col("area")).alias("ppa"))
+               .groupBy("region_name", "area_name", "month")
+               .agg(F.count(F.lit(1)).alias("n_versions"), F.median("ppa").alias("median_ppa")))
+    order = Window.partitionBy("region_name", "area_name").orderBy("month")
+    prev = F.lag("median_ppa").over(order)
+    return monthly.withColumn("change", F.when(prev > 0, F.col("median_ppa") / prev - 1.0))

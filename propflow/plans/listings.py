@@ -108,3 +108,11 @@ def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def company_ad_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.company_ad_classifier(_flat(spark, tables_dir))
+
+
+def seller_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.seller_concentration(_flat(spark, tables_dir))
+
+
+def monthly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.monthly_price_index(_flat(spark, tables_dir))

@@ -302,3 +302,51 @@ def test_approx_price_quantiles(spark, case):
             ranks = [i + 1 for i, p in enumerate(prices) if p == value]
             slack = max(1, 0.01 * n)
             assert ranks and min(abs(x - target) for x in ranks) <= slack, (k, q)
+
+
+def test_seller_concentration(spark, case):
+    folder, flat = case
+    per = defaultdict(lambda: defaultdict(int))
+    for r in snapshot(flat).values():
+        p = strip_ws(r["phone"])
+        if r["region"] is not None and p is not None:
+            per[r["region"]][p] += 1
+    want = {}
+    for region, sellers in per.items():
+        total = sum(sellers.values())
+        top = sorted(sellers.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        want[region] = [total, len(sellers), sum(n for _, n in top) / total,
+                        sum((n / total) ** 2 for n in sellers.values())]
+    got = {r.region: list(r)[1:] for r in Q.seller_concentration(spark, folder).collect()}
+    _same(got, want)
+
+
+def test_monthly_price_index(spark, case):
+    folder, flat = case
+    seen = set()
+    groups = defaultdict(list)
+    for r in flat:
+        if r["type"] != "sale" or not (r["price"] or 0) > 0 or not (r["area"] or 0) > 0 \
+                or r["list_id"] is None or r["list_time"] is None:
+            continue
+        key = (r["list_id"], r["list_time"], r["price"], r["area"], r["region_name"], r["area_name"])
+        if key in seen:
+            continue
+        seen.add(key)
+        day = (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=r["list_time"])).date()
+        groups[(nfc(r["region_name"]), nfc(r["area_name"]), day.replace(day=1))].append(
+            r["price"] / r["area"])
+    want = {}
+    months = defaultdict(list)
+    for (rn, an, m), v in groups.items():
+        months[(rn, an)].append(m)
+    for (rn, an), ms in months.items():
+        prev = None
+        for m in sorted(ms):
+            med = median(groups[(rn, an, m)])
+            want[(rn, an, m)] = [len(groups[(rn, an, m)]), med,
+                                 med / prev - 1.0 if prev else None]
+            prev = med
+    got = {(r.region_name, r.area_name, r.month): [r.n_versions, r.median_ppa, r.change]
+           for r in Q.monthly_price_index(spark, folder).collect()}
+    _same(got, want)
