@@ -1,7 +1,8 @@
 """Learned models on current listings, trained with Spark ML on a time split.
 
 * Price: a linear model of log price on the training median log price of the listing's
-  (region, category, type) group -- falling back to (category, type) -- and on how far its
+  (region, category, type) group -- falling back to (category, type), then to all
+  training listings -- and on how far its
   log floor area sits from that group's median. It contains the group-median predictor
   as a special case and adds what floor area explains.
 * Business seller: logistic regression on hashed words of the seller name and title and
@@ -45,12 +46,13 @@ def price_model(flat: DataFrame, split_ms: int = SPLIT_MS) -> DataFrame:
     test = snap.where(F.col("list_time") >= split_ms)
     fine = _group_medians(train, ["region", "category", "type"], "g")
     coarse = _group_medians(train, ["category", "type"], "c")
+    overall = train.agg(F.median("lp").alias("lp"), F.median("la").alias("la")).first()
 
     def features(df: DataFrame) -> DataFrame:
         df = df.join(fine, ["region", "category", "type"], "left") \
                .join(coarse, ["category", "type"], "left")
-        base_lp = F.coalesce("g_lp", "c_lp")
-        base_la = F.coalesce("g_la", "c_la")
+        base_lp = F.coalesce("g_lp", "c_lp", F.lit(overall.lp))
+        base_la = F.coalesce("g_la", "c_la", F.lit(overall.la))
         has_area = F.col("la").isNotNull() & base_la.isNotNull()
         return (df.where(base_lp.isNotNull())
                 .withColumn("base_lp", base_lp)
