@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_OBJECT_TEXT = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
+_JSON_SPACE = " \t\r\n"
 
 
 def parse(text: Column) -> Column:
@@ -21,8 +21,11 @@ def parse(text: Column) -> Column:
 
 
 def is_object_text(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is one complete JSON object."""
-    return parsed.isNotNull() & text.rlike(_OBJECT_TEXT)
+    """True when ``text`` is one complete JSON object: it parses, and its first and last
+    characters other than JSON whitespace are the object's braces."""
+    return (parsed.isNotNull()
+            & F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{")
+            & F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}"))
 
 
 def node(v: Column, path: str) -> Column:
@@ -92,3 +95,46 @@ def id_text(v: Column, path: str) -> Column:
 def typed_struct(v: Column, prefix: str, fields) -> list[Column]:
     """One typed column per ``(name, type)`` under the JSON path ``prefix``."""
     return [typed(v, f"{prefix}.{name}", dtype).alias(name) for name, dtype in fields]
+
+
+# Fast path for many fields of one object: cast the object once to a struct of VARIANT
+# fields, then type-check each small value. (Looking every field up by its own path
+# re-reads the document per field.)
+
+def object_fields(v: Column, path: str, names) -> Column:
+    """The object at ``path`` as ``STRUCT<name VARIANT, ...>``; NULL unless it is an object."""
+    ddl = "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">"
+    return F.try_variant_get(v, path, ddl)
+
+
+def value_kind(value: Column) -> Column:
+    """JSON kind of a VARIANT value (see ``kind``)."""
+    return F.schema_of_variant(value)
+
+
+def typed_value(value: Column, dtype: T.DataType) -> Column:
+    """A VARIANT value as ``dtype`` when its JSON type matches, else NULL."""
+    return F.when(matches_type(value_kind(value), dtype),
+                  F.try_variant_get(value, "$", dtype.simpleString()))
+
+
+def mistyped_value(value: Column, dtype: T.DataType) -> Column:
+    """True when ``value`` is present, not JSON null, and not of ``dtype``'s JSON type."""
+    k = value_kind(value)
+    ok = matches_type(k, dtype) & F.try_variant_get(value, "$", dtype.simpleString()).isNotNull()
+    return F.coalesce(k.isNotNull() & (k != F.lit("VOID")) & ~ok, F.lit(False))
+
+
+def integer_value(value: Column) -> Column:
+    """A VARIANT holding a JSON integer or a string of ASCII digits, as BIGINT."""
+    k = value_kind(value)
+    text = F.try_variant_get(value, "$", "string")
+    return (F.when(is_integer(k), F.try_variant_get(value, "$", "bigint"))
+             .when((k == F.lit("STRING")) & text.rlike("^[0-9]+$"), text.try_cast("bigint")))
+
+
+def id_text_value(value: Column) -> Column:
+    """A VARIANT id as text: a JSON string as given, a JSON integer as its decimal text."""
+    k = value_kind(value)
+    return (F.when(k == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
+             .when(is_integer(k), F.try_variant_get(value, "$", "bigint").cast("string")))

@@ -35,8 +35,8 @@ def strip_whitespace(c: Column) -> Column:
 
 
 def is_blank(c: Column) -> Column:
-    """Empty or White_Space only."""
-    return F.regexp_replace(c, WHITESPACE_RUN, "") == F.lit("")
+    """Empty or White_Space only (stops at the first other character)."""
+    return c.rlike(r"^\p{IsWhite_Space}*$")
 
 
 def _make_nfc():

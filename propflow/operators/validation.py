@@ -33,14 +33,26 @@ def non_blank(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.where(~is_blank(F.col(value)))
 
 
+def _parsed(lines: DataFrame, value: str) -> DataFrame:
+    """Non-blank lines with ``_v`` (the line if it is one JSON object), ``_id`` (its id
+    value) and ``_ad`` (its ``data.ad`` object as a struct of values, NULL unless an
+    object). Each line is parsed once."""
+    names = [n for n, _ in EXTENDED_AD_FIELDS]
+    return (non_blank(lines, value)
+            .withColumn("_v", _object(F.col(value)))
+            .withColumn("_id", J.node(F.col("_v"), "$.id"))
+            .withColumn("_ad", J.object_fields(F.col("_v"), AD, names)))
+
+
+def _typed_fields(fields) -> list[Column]:
+    return [J.typed_value(F.col("_ad")[name], dtype).alias(name) for name, dtype in fields]
+
+
 def typed_envelope(lines: DataFrame, value: str = "value", fields=EXTENDED_AD_FIELDS,
                    keep=()) -> DataFrame:
     """Lenient reading: ``envelope_id`` (id as text) plus the typed ``ad`` fields."""
-    v = _object(F.col(value))
-    return (non_blank(lines, value)
-            .withColumn("_v", v)
-            .select(*keep, J.id_text(F.col("_v"), "$.id").alias("envelope_id"),
-                    *J.typed_struct(F.col("_v"), AD, fields)))
+    return _parsed(lines, value).select(
+        *keep, J.id_text_value(F.col("_id")).alias("envelope_id"), *_typed_fields(fields))
 
 
 def core_envelope(lines: DataFrame, value: str = "value", keep=()) -> DataFrame:
@@ -50,25 +62,24 @@ def core_envelope(lines: DataFrame, value: str = "value", keep=()) -> DataFrame:
 def validated(lines: DataFrame, value: str = "value", keep=()) -> DataFrame:
     """Strict reading of the non-blank lines: ``good``, ``reason``, the integer envelope id
     ``id_value`` and the typed extended ``ad`` fields."""
-    v = F.col("_v")
-    id_kind = J.kind(v, "$.id")
-    id_bad = (id_kind.isNotNull() & (id_kind != F.lit("VOID"))
-              & ~id_kind.isin("STRING", "BIGINT"))
+    ad = F.col("_ad")
+    id_kind = J.value_kind(F.col("_id"))
+    id_bad = F.coalesce(id_kind.isNotNull() & (id_kind != F.lit("VOID"))
+                        & ~id_kind.isin("STRING", "BIGINT"), F.lit(False))
     any_mistyped = id_bad
     for name, dtype in EXTENDED_AD_FIELDS:
-        any_mistyped = any_mistyped | J.mistyped(v, f"{AD}.{name}", dtype)
-    id_value = J.integer_id(v, "$.id")
-    inner_id = J.typed(v, f"{AD}.list_id", T.LongType())
-    reason = (F.when(v.isNull(), F.lit(MALFORMED))
+        any_mistyped = any_mistyped | J.mistyped_value(ad[name], dtype)
+    id_value = J.integer_value(F.col("_id"))
+    inner_id = J.typed_value(ad["list_id"], T.LongType())
+    reason = (F.when(F.col("_v").isNull(), F.lit(MALFORMED))
                .when(any_mistyped, F.lit(TYPE_MISMATCH))
                .when(id_kind.isNull() | (id_kind == F.lit("VOID")), F.lit(MISSING_ID))
-               .when(~F.coalesce(J.is_object(J.kind(v, AD)), F.lit(False)), F.lit(MISSING_AD))
+               .when(ad.isNull(), F.lit(MISSING_AD))
                .when(inner_id.isNull() | id_value.isNull() | (inner_id != id_value),
                      F.lit(ID_MISMATCH)))
-    return (non_blank(lines, value)
-            .withColumn("_v", _object(F.col(value)))
+    return (_parsed(lines, value)
             .select(*keep, F.col(value), reason.alias("reason"), id_value.alias("id_value"),
-                    *J.typed_struct(v, AD, EXTENDED_AD_FIELDS))
+                    *_typed_fields(EXTENDED_AD_FIELDS))
             .withColumn("good", F.col("reason").isNull()))
 
 

@@ -102,5 +102,5 @@ def test_near_duplicate_listings(spark):
     assert not any("short" in p for p in got)
 
 
-def test_whitespace_split_matches_reference_split():
+def test_whitespace_split_covers_unicode_spaces():
     assert [w for w in WS.split("a　b  c\td") if w] == ["a", "b", "c", "d"]
