@@ -102,25 +102,43 @@ def near_duplicate_listings(flat: DataFrame, threshold: float = 0.8, bands: int
     """Pairs of current listings (``list_id_a < list_id_b`` as text) whose description
     shingle sets have Jaccard similarity of at least ``threshold``.
 
-    Shingles are compared as 64-bit hashes, so the reported similarity is exact up to
-    hash collisions (odds about n^2 / 2^64 for n shingles)."""
+    Listings with identical shingle sets are collapsed first, so banding, candidate pairs
+    and scoring run over distinct descriptions only; scored pairs are then expanded back
+    to the listings that carry them (identical descriptions pair at similarity 1).
+    Shingles are compared as 64-bit hashes, so the similarity is exact up to hash
+    collisions (odds about n^2 / 2^64 for n shingles)."""
     snap = serving_snapshot(flat, NEWEST_THEN_PRICE).select("list_id", "body")
     # Hashing descriptions is CPU work in Python workers: spread it over every core.
     snap = snap.repartition(flat.sparkSession.sparkContext.defaultParallelism * 2, "list_id")
     docs = (snap.select("list_id", _make_minhash(bands, rows, min_words)(F.col("body")).alias("m"))
-            .where(F.col("m").isNotNull())
-            .select("list_id", F.col("m.hs").alias("hs"), F.col("m.bands").alias("bands")))
-    docs = cut_lineage(docs)
-    buckets = docs.select("list_id", F.posexplode("bands").alias("band", "bucket"))
-    a = buckets.select(F.col("list_id").alias("list_id_a"), "band", "bucket")
-    b = buckets.select(F.col("list_id").alias("list_id_b"), "band", "bucket")
-    candidates = (a.join(b, ["band", "bucket"])
-                  .where(F.col("list_id_a") < F.col("list_id_b"))
-                  .select("list_id_a", "list_id_b").distinct())
-    sa = docs.select(F.col("list_id").alias("list_id_a"), F.col("hs").alias("hs_a"))
-    sb = docs.select(F.col("list_id").alias("list_id_b"), F.col("hs").alias("hs_b"))
-    scored = (candidates.join(sa, "list_id_a").join(sb, "list_id_b")
-              .select("list_id_a", "list_id_b",
-                      (F.size(F.array_intersect("hs_a", "hs_b")).cast("double")
-                       / F.size(F.array_union("hs_a", "hs_b"))).alias("similarity")))
-    return scored.where(F.col("similarity") >= threshold)
+            .where(F.col("m.hs").isNotNull())
+            .select("list_id", F.col("m.hs").alias("hs"), F.col("m.bands").alias("bands"),
+                    F.xxhash64(F.col("m.hs")).alias("set_key")))
+    docs = cut_lineage(docs, "minhash")
+    members = docs.select("set_key", "list_id")
+    sets = (docs.groupBy("set_key")
+            .agg(F.min_by(F.struct("hs", "bands"), "list_id").alias("s"))
+            .select("set_key", "s.hs", "s.bands"))
+    buckets = sets.select("set_key", F.posexplode("bands").alias("band", "bucket"))
+    a = buckets.select(F.col("set_key").alias("key_a"), "band", "bucket")
+    b = buckets.select(F.col("set_key").alias("key_b"), "band", "bucket")
+    candidates = (a.join(b, ["band", "bucket"]).where(F.col("key_a") < F.col("key_b"))
+                  .select("key_a", "key_b").distinct())
+    sa = sets.select(F.col("set_key").alias("key_a"), F.col("hs").alias("hs_a"))
+    sb = sets.select(F.col("set_key").alias("key_b"), F.col("hs").alias("hs_b"))
+    similar = (candidates.join(sa, "key_a").join(sb, "key_b")
+               .select("key_a", "key_b",
+                       (F.size(F.array_intersect("hs_a", "hs_b")).cast("double")
+                        / F.size(F.array_union("hs_a", "hs_b"))).alias("similarity"))
+               .where(F.col("similarity") >= threshold))
+    across = (similar
+              .join(members.select(F.col("set_key").alias("key_a"), F.col("list_id").alias("x")), "key_a")
+              .join(members.select(F.col("set_key").alias("key_b"), F.col("list_id").alias("y")), "key_b")
+              .select("x", "y", "similarity"))
+    within = (members.select("set_key", F.col("list_id").alias("x"))
+              .join(members.select("set_key", F.col("list_id").alias("y")), "set_key")
+              .where(F.col("x") < F.col("y"))
+              .select("x", "y", F.lit(1.0).alias("similarity")))
+    pairs = across.unionByName(within)
+    return pairs.select(F.least("x", "y").alias("list_id_a"), F.greatest("x", "y").alias("list_id_b"),
+                        "similarity")

@@ -84,6 +84,9 @@ def test_near_duplicate_listings(spark):
                 copy[rng.randrange(len(copy))] = rng.choice(vocab)
             bodies[f"{i:03d}b"] = copy
     bodies["short"] = bodies["000"][:20]
+    bodies["short2"] = bodies["001"][:25]
+    bodies["003c"] = list(bodies["003"])
+    bodies["003d"] = list(bodies["003"])
     rows = [listing(k, body="  ".join(v) if k.endswith("b") else " ".join(v))
             for k, v in bodies.items()]
     shingles = {k: {" ".join(v[i:i + 3]) for i in range(len(v) - 2)}
