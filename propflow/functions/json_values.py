@@ -81,7 +81,7 @@ def integer_id(v: Column, path: str) -> Column:
     k = kind(v, path)
     as_text = F.try_variant_get(v, path, "string")
     return (F.when(is_integer(k), F.try_variant_get(v, path, "bigint"))
-             .when((k == F.lit("STRING")) & as_text.rlike("^[0-9]+$"),
+             .when((k == F.lit("STRING")) & as_text.rlike(r"^[0-9]+\z"),
                    as_text.try_cast("bigint")))
 
 
@@ -130,7 +130,7 @@ def integer_value(value: Column) -> Column:
     k = value_kind(value)
     text = F.try_variant_get(value, "$", "string")
     return (F.when(is_integer(k), F.try_variant_get(value, "$", "bigint"))
-             .when((k == F.lit("STRING")) & text.rlike("^[0-9]+$"), text.try_cast("bigint")))
+             .when((k == F.lit("STRING")) & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")))
 
 
 def id_text_value(value: Column) -> Column:

@@ -189,7 +189,7 @@ def listing_status(registry: DataFrame, pages: DataFrame, responses: DataFrame,
     known = (registry.select("list_id")
              .unionByName(ids_on_pages(pages).select("list_id"))
              .unionByName(responses.select("list_id"))
-             .unionByName(store.where(F.col("id").rlike("^[0-9]+$"))
+             .unionByName(store.where(F.col("id").rlike(r"^[0-9]+\z"))
                           .select(F.col("id").try_cast("bigint").alias("list_id")))
              .where(F.col("list_id").isNotNull())
              .distinct())

@@ -46,7 +46,7 @@ def clean_listings(flat: DataFrame) -> DataFrame:
 
     Idempotent: cleaning twice equals cleaning once.
     """
-    digits_only = F.col("list_id").rlike("^[0-9]+$")
+    digits_only = F.col("list_id").rlike(r"^[0-9]+\z")
     fixes: dict[str, Column] = {
         "list_id": F.when(digits_only, F.col("list_id").try_cast("bigint")),
         "subject": collapse_whitespace(F.col("subject")),

@@ -20,7 +20,7 @@ def _element_id(e: Column) -> Column:
     k = F.schema_of_variant(F.try_variant_get(e, "$.list_id", "variant"))
     text = F.try_variant_get(e, "$.list_id", "string")
     return (F.when(k == F.lit("BIGINT"), F.try_variant_get(e, "$.list_id", "bigint"))
-             .when((k == F.lit("STRING")) & text.rlike("^[0-9]+$"), text.try_cast("bigint")))
+             .when((k == F.lit("STRING")) & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")))
 
 
 def with_ads(pages: DataFrame) -> DataFrame:
