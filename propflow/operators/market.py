@@ -198,12 +198,24 @@ def top_sellers(flat: DataFrame, k: int = 10) -> DataFrame:
 
 
 def price_change_history(flat: DataFrame) -> DataFrame:
-    """Each price change between consecutive versions of a listing."""
+    """Each price change between consecutive versions of a listing.
+
+    Versions are ordered by (list_time, ad_id, price) within each (listing, UTC day); the
+    first version of a day takes the last price of the listing's previous day with
+    versions. So no single task ever holds all versions of one listing, however many
+    there are: the only per-listing ordering runs over one row per day."""
     versions = (flat.where(F.col("list_id").isNotNull() & F.col("list_time").isNotNull()
                            & F.col("price").isNotNull())
-                .select("list_id", "list_time", "ad_id", "price").distinct())
-    order = Window.partitionBy("list_id").orderBy("list_time", "ad_id", "price")
-    with_prev = versions.withColumn("prev_price", F.lag("price").over(order))
+                .select("list_id", "list_time", "ad_id", "price").distinct()
+                .withColumn("day", F.floor(F.col("list_time") / F.lit(86_400_000))))
+    within = Window.partitionBy("list_id", "day").orderBy("list_time", "ad_id", "price")
+    versions = versions.withColumn("prev_in_day", F.lag("price").over(within))
+    last_per_day = (versions.groupBy("list_id", "day")
+                    .agg(F.max_by("price", F.struct("list_time", "ad_id", "price")).alias("last")))
+    days = Window.partitionBy("list_id").orderBy("day")
+    carry = last_per_day.select("list_id", "day", F.lag("last").over(days).alias("prev_day_last"))
+    with_prev = (versions.join(carry, ["list_id", "day"])
+                 .withColumn("prev_price", F.coalesce("prev_in_day", "prev_day_last")))
     change = F.when(F.col("prev_price") != 0,
                     (F.col("price") - F.col("prev_price")).cast("double") / F.col("prev_price"))
     return (with_prev.where(F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price")))
