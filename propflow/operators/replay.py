@@ -3,10 +3,11 @@
 Events of a cycle -- an ok page adds its ids to the registry, an ok detail response
 adds its id to the store, a gone response removes its id from the registry -- apply in
 (run_id, fetched_at, fetch_id) order. Instead of replaying one event at a time, each
-id's own event sequence is ordered with a window keyed by id, turned into per-cycle
-changes (+1/-1 to registered, stored, pending), and the per-cycle sums are added up
-over the cycles. Work is spread by id; only one row per cycle reaches the final
-running sum.
+id's events in a cycle are aggregated into one row (first and last event, earliest and
+latest add and removal), which tells whether the cycle added or removed the id; those
+rows become per-cycle changes (+1/-1 to registered, stored, pending), and the per-cycle
+sums are added up over the cycles. Work is spread by id; per-id ordering only ever
+sees one row per cycle, and one row per cycle reaches the final running sum.
 """
 
 from __future__ import annotations
@@ -35,19 +36,30 @@ def cycle_state_replay(registry: DataFrame, store: DataFrame, pages: DataFrame,
         .withColumn("reg0", F.lit(True))
     store_keys = store.select(F.col("id").alias("key")).distinct().withColumn("store0", F.lit(True))
 
-    # Registry: per id, the state before and after each of its events.
-    ev = _events(pages if page_rows is None else page_rows, responses) \
-        .join(saved, "list_id", "left") \
-        .withColumn("reg0", F.coalesce("reg0", F.lit(False)))
-    order = Window.partitionBy("list_id").orderBy("run_id", "fetched_at", "fetch_id", "is_add")
-    ev = ev.withColumn("before", F.coalesce(F.lag("is_add").over(order), F.col("reg0")))
-    pos = F.struct("fetched_at", "fetch_id", "is_add")
-    per_run = (ev.groupBy("list_id", "run_id")
-               .agg(F.first("reg0").alias("reg0"),
-                    F.min_by("before", pos).alias("start_reg"),
+    # Registry: reduce each id's events in a cycle to one row (partial aggregation, so an
+    # id listed on very many pages never gathers its events in one task). Within a cycle
+    # an add takes effect when the id was not registered just before it: either the
+    # cycle opens with an add on an unregistered id, or some removal precedes some add;
+    # removals mirror this.
+    pos = F.struct("fetched_at", "fetch_id")
+    per_run = (_events(pages if page_rows is None else page_rows, responses)
+               .groupBy("list_id", "run_id")
+               .agg(F.min_by("is_add", pos).alias("first_add"),
                     F.max_by("is_add", pos).alias("end_reg"),
-                    F.bool_or(F.col("is_add") & ~F.col("before")).alias("added"),
-                    F.bool_or(~F.col("is_add") & F.col("before")).alias("removed")))
+                    F.min(F.when(F.col("is_add"), pos)).alias("min_add"),
+                    F.max(F.when(F.col("is_add"), pos)).alias("max_add"),
+                    F.min(F.when(~F.col("is_add"), pos)).alias("min_rm"),
+                    F.max(F.when(~F.col("is_add"), pos)).alias("max_rm"))
+               .join(saved, "list_id", "left")
+               .withColumn("reg0", F.coalesce("reg0", F.lit(False))))
+    by_run = Window.partitionBy("list_id").orderBy("run_id")
+    start_reg = F.coalesce(F.lag("end_reg").over(by_run), F.col("reg0"))
+    per_run = (per_run.withColumn("start_reg", start_reg)
+               .withColumn("added", (F.col("first_add") & ~F.col("start_reg"))
+                           | F.coalesce(F.col("min_rm") < F.col("max_add"), F.lit(False)))
+               .withColumn("removed", (~F.col("first_add") & F.col("start_reg"))
+                           | F.coalesce(F.col("min_add") < F.col("max_rm"), F.lit(False)))
+               .select("list_id", "run_id", "start_reg", "end_reg", "added", "removed"))
 
     # Store: the cycle of each id's first ok response.
     first_ok = (rated(responses).where(F.col("outcome") == OK)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import json
 from collections import defaultdict
 
 import pytest
@@ -36,7 +37,6 @@ def outcome(r):
         if r["payload"] is None:
             return "error"
         try:
-            import json
             v = json.loads(r["payload"])
         except ValueError:
             return "error"
@@ -190,8 +190,7 @@ def test_time_on_market(spark, case):
         assert got[k][0] == p and abs(got[k][1] - d) < 1e-6
 
 
-def test_cycle_state_replay(spark, case):
-    folder, t = case
+def replay(t):
     events = []
     for p in t["page_responses"]:
         for _, x in page_elements(p) or []:
@@ -216,8 +215,57 @@ def test_cycle_state_replay(spark, case):
                 reg.discard(e[4])
                 removed.add(e[4])
         want[k] = (len(reg), len(store), sum(str(x) not in store for x in reg), len(added), len(removed))
+    return want
+
+
+def test_cycle_state_replay(spark, case):
+    folder, t = case
     got = {r.run_id: tuple(r)[1:] for r in crawl.cycle_state_replay(spark, folder).collect()}
-    assert got == want
+    assert got == replay(t)
+
+
+def test_cycle_state_replay_edge_cases(spark):
+    import datetime as dt
+
+    from propflow.operators.replay import cycle_state_replay
+
+    def at(day, hour):
+        return dt.datetime(2025, 6, day, hour)
+
+    def page(fid, run, when, ids, status=200):
+        return {"fetch_id": fid, "run_id": run, "page": fid, "fetched_at": when, "status": status,
+                "payload": json.dumps({"ads": [{"list_id": x} for x in ids]})}
+
+    def detail(fid, run, lid, when, status, payload=None):
+        return {"fetch_id": fid, "run_id": run, "list_id": lid, "fetched_at": when,
+                "status": status, "error": None, "payload": payload}
+
+    # Made-up crawl: id 5 is added, found gone and listed again in cycle 1; id 6 is gone
+    # before it is ever listed; id 7 is stored and later gone; cycle 3 only fetches.
+    t = {"id_registry": [{"list_id": 7}, {"list_id": 8}],
+         "raw_store": [{"id": "8", "payload": "{}"}, {"id": "x9", "payload": "{}"}],
+         "page_responses": [page(1, 1, at(2, 1), [5, 6]), page(2, 1, at(2, 3), [5]),
+                            page(3, 2, at(9, 1), [6, 9], status=500)],
+         "detail_responses": [detail(10, 1, 5, at(2, 2), 404), detail(11, 1, 6, at(2, 0), 404),
+                              detail(12, 1, 7, at(2, 8), 200, '{"ad": {}}'),
+                              detail(13, 2, 7, at(9, 8), 404), detail(14, 3, 6, at(16, 8), 200, "null")]}
+    for r in t["detail_responses"]:
+        r["outcome"] = outcome(r)
+    frames = {
+        "id_registry": spark.createDataFrame(t["id_registry"], "list_id BIGINT"),
+        "raw_store": spark.createDataFrame(t["raw_store"], "id STRING, payload STRING"),
+        "page_responses": spark.createDataFrame(
+            t["page_responses"],
+            "fetch_id BIGINT, run_id INT, page INT, fetched_at TIMESTAMP, status INT, payload STRING"),
+        "detail_responses": spark.createDataFrame(
+            t["detail_responses"], "fetch_id BIGINT, run_id INT, list_id BIGINT, fetched_at TIMESTAMP, "
+                                   "status INT, error STRING, payload STRING, outcome STRING"),
+    }
+    got = cycle_state_replay(frames["id_registry"], frames["raw_store"], frames["page_responses"],
+                             frames["detail_responses"])
+    want = replay(t)
+    assert {r.run_id: tuple(r)[1:] for r in got.collect()} == want
+    assert want[1] == (4, 3, 2, 2, 1)
 
 
 def test_resumable_fetch_matches_one_run(spark, case, scratch):
