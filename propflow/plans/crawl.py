@@ -65,21 +65,27 @@ def discovery_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every id element of every ok listing page with its page and position; repeats
+    kept."""
     pages, = _tables(spark, tables_dir, "page_responses")
     return P.page_ids(pages).select("fetch_id", "run_id", "page", "pos", "list_id")
 
 
 def page_id_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids returned per page request, repeats included; zero for empty and failed pages."""
     pages, = _tables(spark, tables_dir, "page_responses")
     return P.page_id_counts(pages)
 
 
 def page_new_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page request, distinct ids neither in the saved registry nor on an earlier
+    page."""
     pages, registry = _tables(spark, tables_dir, "page_responses", "id_registry")
     return P.page_new_ids(pages, registry)
 
 
 def sample_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten smallest ids of the merged registry, ranked."""
     pages, registry = _tables(spark, tables_dir, "page_responses", "id_registry")
     return P.smallest_ids(P.merge_registry(registry, pages), 10)
 
@@ -87,16 +93,20 @@ def sample_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- fetching
 
 def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered ids with no stored document: the work list of a fetch run."""
     registry, store = _tables(spark, tables_dir, "id_registry", "raw_store")
     return C.crawl_frontier(registry, store)
 
 
 def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every detail response classified as ok, empty, gone or error."""
     responses, = _tables(spark, tables_dir, "detail_responses")
     return C.fetch_outcomes(responses)
 
 
 def prune_gone_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry after all cycles: saved and discovered ids minus those gone, unless
+    listed again later."""
     registry, pages, responses = _tables(spark, tables_dir, "id_registry", "page_responses",
                                          "detail_responses")
     return C.registry_after(registry, pages, responses)
@@ -156,36 +166,49 @@ def _state(spark, tables_dir):
 
 
 def crawl_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: registered, stored and pending ids after all cycles, and stored ids no
+    longer registered."""
     _, _, _, _, registered, stored = _state(spark, tables_dir)
     return C.crawl_totals(registered, stored)
 
 
 def next_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered ids still without a document, with their last outcome and number of
+    attempts."""
     _, _, _, responses, registered, stored = _state(spark, tables_dir)
     return C.next_frontier(registered, stored, responses)
 
 
 def listing_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every id the crawl knows, labelled gone, stored, new or pending."""
     registry, store, pages, responses, registered, stored = _state(spark, tables_dir)
     return C.listing_status(registry, pages, responses, store, registered, stored)
 
 
 def crawl_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl cycle: page requests and failures, ids seen, detail requests per
+    outcome."""
     pages, responses = _tables(spark, tables_dir, "page_responses", "detail_responses")
     return C.crawl_run_report(pages, responses)
 
 
 def retry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested id: attempts, cycles, first and last fetch, last outcome and
+    failures."""
     responses, = _tables(spark, tables_dir, "detail_responses")
     return C.response_summary(responses)
 
 
 def time_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For ids the site reports gone: posting time and days on the market until the
+    first gone response."""
     store, responses = _tables(spark, tables_dir, "raw_store", "detail_responses")
     return C.time_on_market(store, responses)
 
 
 def cycle_state_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl cycle: registered, stored and pending ids after it, and ids it added
+    and removed."""
     registry, store, pages, responses = _tables(spark, tables_dir, "id_registry", "raw_store",
                                                 "page_responses", "detail_responses")
     page_rows = cut_lineage(C.ids_on_pages(pages), "page-ids")
@@ -210,6 +233,7 @@ def run_detail_fetch_resume(spark: SparkSession, registry: DataFrame, store: Dat
 
 
 def detail_fetch_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store after a restartable fetch run that commits every 100 ids."""
     registry, store, responses = _tables(spark, tables_dir, "id_registry", "raw_store",
                                          "detail_responses")
     return run_detail_fetch_resume(spark, registry, store, responses,
