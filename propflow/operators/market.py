@@ -1,9 +1,9 @@
 """Market reports over listing tables: counts, prices, volumes and rollups.
 
-Grouping keys are low-cardinality codes and names, so every report is one
-hash aggregation with map-side partial aggregation; exact medians use Spark's
-``percentile`` (value -> count maps, merged per group) and the approximate
-reports use HyperLogLog++ and Greenwald-Khanna sketches.
+Grouping keys are low-cardinality codes and names, so counts and sums are one hash
+aggregation with map-side partial aggregation; exact medians come from range-partitioned
+ranks (``order_stats.exact_median``) so no group's values gather in one task; the
+approximate reports use HyperLogLog++ and Greenwald-Khanna sketches.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from propflow.functions.text import collapse_whitespace, nfc, strip_whitespace
 from propflow.operators.listings import local_date, serving_snapshot, utc_date_of_millis
+from propflow.operators.order_stats import exact_median, join_on_keys
+from propflow.storage import cut_lineage
 
 
 # The same report in SQL over a table named flat_listings (used to check the plan).
@@ -63,15 +65,19 @@ def market_summary(df: DataFrame) -> DataFrame:
 
 def price_stats(flat: DataFrame) -> DataFrame:
     """Price statistics per NFC province, NFC district and offer type (price > 0)."""
-    priced = (flat.where(F.col("price") > 0)
-              .select(nfc(F.col("region_name")).alias("region_name"),
-                      nfc(F.col("area_name")).alias("area_name"), "type", "price"))
-    return (priced.groupBy("region_name", "area_name", "type")
-            .agg(F.count(F.lit(1)).alias("n_listings"),
-                 F.min("price").alias("min_price"),
-                 F.avg("price").alias("mean_price"),
-                 F.median("price").cast("double").alias("median_price"),
-                 F.max("price").alias("max_price")))
+    keys = ["region_name", "area_name", "type"]
+    priced = cut_lineage(flat.where(F.col("price") > 0)
+                         .select(nfc(F.col("region_name")).alias("region_name"),
+                                 nfc(F.col("area_name")).alias("area_name"), "type", "price"),
+                         "priced")
+    stats = (priced.groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("n_listings"),
+                  F.min("price").alias("min_price"),
+                  F.avg("price").alias("mean_price"),
+                  F.max("price").alias("max_price")))
+    medians = exact_median(priced, keys, "price", "median_price")
+    return join_on_keys(stats, medians, keys).select(
+        *keys, "n_listings", "min_price", "mean_price", "median_price", "max_price")
 
 
 def dashboard_rollup(flat: DataFrame) -> DataFrame:
@@ -101,14 +107,15 @@ def daily_new_listings(flat: DataFrame, zone: str = "Asia/Ho_Chi_Minh") -> DataF
 
 def weekly_median_price(flat: DataFrame) -> DataFrame:
     """Median price per category, offer type and ISO week (Monday, UTC)."""
+    keys = ["category", "type", "week_start"]
     rows = (flat.where(F.col("list_id").isNotNull() & F.col("list_time").isNotNull()
                        & F.col("category").isNotNull() & F.col("type").isNotNull()
                        & (F.col("price") > 0))
-            .select("list_id", "list_time", "price", "category", "type").distinct())
-    return (rows.withColumn("week_start", F.trunc(utc_date_of_millis(F.col("list_time")), "week"))
-            .groupBy("category", "type", "week_start")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.median("price").cast("double").alias("median_price")))
+            .select("list_id", "list_time", "price", "category", "type").distinct()
+            .withColumn("week_start", F.trunc(utc_date_of_millis(F.col("list_time")), "week")))
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    medians = exact_median(rows, keys, "price", "median_price")
+    return join_on_keys(counts, medians, keys).select(*keys, "n", "median_price")
 
 
 def weekly_listing_volume(flat: DataFrame) -> DataFrame:
@@ -129,14 +136,16 @@ def weekly_listing_volume(flat: DataFrame) -> DataFrame:
 def price_per_area_stats(flat: DataFrame) -> DataFrame:
     """Median price per square metre of current sale listings per NFC province, NFC district
     and category."""
+    keys = ["region_name", "area_name", "category"]
     snap = serving_snapshot(flat)
-    sale = (snap.where((F.col("type") == "sale") & (F.col("price") > 0) & (F.col("area") > 0))
-            .select(nfc(F.col("region_name")).alias("region_name"),
-                    nfc(F.col("area_name")).alias("area_name"), "category",
-                    (F.col("price") / F.col("area")).alias("ppa")))
-    return (sale.groupBy("region_name", "area_name", "category")
-            .agg(F.count(F.lit(1)).alias("n_listings"),
-                 F.median("ppa").alias("median_ppa")))
+    sale = cut_lineage(
+        snap.where((F.col("type") == "sale") & (F.col("price") > 0) & (F.col("area") > 0))
+        .select(nfc(F.col("region_name")).alias("region_name"),
+                nfc(F.col("area_name")).alias("area_name"), "category",
+                (F.col("price") / F.col("area")).alias("ppa")), "sale-ppa")
+    counts = sale.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_listings"))
+    medians = exact_median(sale, keys, "ppa", "median_ppa")
+    return join_on_keys(counts, medians, keys).select(*keys, "n_listings", "median_ppa")
 
 
 def seller_phone(c: Column) -> Column:

@@ -30,7 +30,8 @@ SPLIT_MS = 1754006400000  # 2025-08-01T00:00Z: train before, score at or after
 
 def _group_medians(train: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     return (train.groupBy(*keys)
-            .agg(F.median("lp").alias(f"{prefix}_lp"), F.median("la").alias(f"{prefix}_la")))
+            .agg(F.percentile_approx("lp", 0.5, 10000).alias(f"{prefix}_lp"),
+                 F.percentile_approx("la", 0.5, 10000).alias(f"{prefix}_la")))
 
 
 def price_model(flat: DataFrame, split_ms: int = SPLIT_MS) -> DataFrame:
@@ -46,7 +47,8 @@ def price_model(flat: DataFrame, split_ms: int = SPLIT_MS) -> DataFrame:
     test = snap.where(F.col("list_time") >= split_ms)
     fine = _group_medians(train, ["region", "category", "type"], "g")
     coarse = _group_medians(train, ["category", "type"], "c")
-    overall = train.agg(F.median("lp").alias("lp"), F.median("la").alias("la")).first()
+    overall = train.agg(F.percentile_approx("lp", 0.5, 10000).alias("lp"),
+                        F.percentile_approx("la", 0.5, 10000).alias("la")).first()
 
     def features(df: DataFrame) -> DataFrame:
         df = df.join(fine, ["region", "category", "type"], "left") \
