@@ -1,10 +1,11 @@
 """Seller identity: phones used on one account belong to one seller, transitively.
 
 Connected components of the phone--account graph by min-label propagation: each
-round, every account takes the smallest label of its phones and every phone the
-smallest label of its accounts. Rounds are joins and aggregations keyed by phone
-or account; the lineage is cut with a reliable checkpoint each round, and the loop
-ends when no label changes (the driver sees only that count).
+round, every account takes the smallest label of its phones, every phone the
+smallest label of its accounts, and then the label of its label (pointer jumping).
+Rounds are joins and aggregations keyed by phone or account; each round's labels are
+written below the checkpoint folder to cut the lineage, and the loop ends when no
+label changes (the driver sees only whether one did).
 """
 
 from __future__ import annotations
@@ -32,15 +33,22 @@ def phone_account_edges(store: DataFrame) -> DataFrame:
 
 
 def connected_phones(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``phone, label``: the smallest phone of each phone's component."""
-    edges = cut_lineage(edges)
+    """``phone, label``: the smallest phone of each phone's component.
+
+    Each round propagates the smallest label across accounts, then jumps pointers (a
+    phone takes the label of its label), so long chains of phones and accounts settle
+    in a number of rounds that grows with the logarithm of their length."""
+    edges = cut_lineage(edges, "seller-edges")
     labels = edges.select("phone").distinct().withColumn("label", F.col("phone"))
     for _ in range(max_rounds):
         by_account = (edges.join(labels, "phone")
                       .groupBy("account_id").agg(F.min("label").alias("label")))
-        fresh = (edges.join(by_account, "account_id")
-                 .groupBy("phone").agg(F.min("label").alias("label")))
-        fresh = cut_lineage(fresh)
+        spread = (edges.join(by_account, "account_id")
+                  .groupBy("phone").agg(F.min("label").alias("label")))
+        jumped = (spread.join(spread.select(F.col("phone").alias("label"),
+                                            F.col("label").alias("label_of_label")), "label", "left")
+                  .select("phone", F.least("label", F.coalesce("label_of_label", "label")).alias("label")))
+        fresh = cut_lineage(jumped, "seller-labels")
         changed = (fresh.join(labels.withColumnRenamed("label", "old"), "phone")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = fresh

@@ -283,3 +283,15 @@ def test_resumable_fetch_matches_one_run(spark, case, scratch):
     assert log.count() == log.distinct().count() == len(t["detail_responses"])
     _, _, want = _final_state(t)
     assert {r.id: (r.payload, r.from_fetch) for r in final.collect()} == want
+
+
+def test_discovery_with_missing_registry(spark, data_root, scratch):
+    from propflow.sources.tables import read_table
+
+    folder = os.path.join(data_root, "sf0.01")
+    pages = read_table(spark, folder, "page_responses")
+    result = crawl.run_discovery(spark, os.path.join(scratch, "no-registry-here"), pages,
+                                 os.path.join(scratch, "out"))
+    rows = result.registry.collect()
+    assert rows and all(r.is_new for r in rows)
+    assert result.snapshot_path.startswith(os.path.join(scratch, "out", "registry", "snapshot="))
