@@ -23,10 +23,12 @@ def phone_account_edges(store: DataFrame) -> DataFrame:
     """Distinct ``(phone, account_id)`` pairs of documents with a string phone and an
     integer account id; phones with every White_Space removed, empty ones left out."""
     v = J.parse(F.col("payload"))
-    is_doc = J.is_object_text(F.col("payload"), v) & J.is_object(J.kind(v, "$.ad"))
-    phone = strip_whitespace(J.typed(v, "$.ad.phone", T.StringType()))
-    account = J.typed(v, "$.ad.account_id", T.LongType())
-    return (store.where(is_doc)
+    ad = F.col("_ad")
+    phone = strip_whitespace(J.typed_value(ad["phone"], T.StringType()))
+    account = J.typed_value(ad["account_id"], T.LongType())
+    return (store
+            .withColumn("_ad", F.when(J.is_object_text(F.col("payload"), v),
+                                      J.object_fields(v, "$.ad", ["phone", "account_id"])))
             .select(phone.alias("phone"), account.alias("account_id"))
             .where(F.col("phone").isNotNull() & F.col("account_id").isNotNull())
             .distinct())
