@@ -54,6 +54,73 @@ FROM ordered WHERE prev_price IS NOT NULL AND price <> prev_price
 """
 
 
+# The Unicode White_Space characters, as a regex class for SQL engines whose \\s is ASCII.
+WHITE_SPACE_CLASS = ("[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+                     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+
+DASHBOARD_ROLLUP_SQL = """
+SELECT CAST(CASE grouping(r, a) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       r AS region_name, a AS area_name, count(*) AS n_listings,
+       avg(CASE WHEN price > 0 THEN price END) AS mean_price
+FROM (SELECT nfc_normalize(region_name) AS r, nfc_normalize(area_name) AS a, price
+      FROM flat_listings)
+GROUP BY ROLLUP (r, a)
+"""
+
+PRICE_STATS_SQL = """
+SELECT nfc_normalize(region_name) AS region_name, nfc_normalize(area_name) AS area_name, type,
+       count(*) AS n_listings, min(price) AS min_price, avg(price) AS mean_price,
+       CAST(median(price) AS DOUBLE) AS median_price, max(price) AS max_price
+FROM flat_listings WHERE price > 0
+GROUP BY 1, 2, 3
+"""
+
+WEEKLY_MEDIAN_PRICE_SQL = """
+SELECT category, type, CAST(date_trunc('week', make_timestamp(list_time * 1000)) AS DATE) AS week_start,
+       count(*) AS n, CAST(median(price) AS DOUBLE) AS median_price
+FROM (SELECT DISTINCT list_id, list_time, price, category, type FROM flat_listings
+      WHERE list_id IS NOT NULL AND list_time IS NOT NULL AND category IS NOT NULL
+        AND type IS NOT NULL AND price > 0)
+GROUP BY 1, 2, 3
+"""
+
+SELLER_ACTIVITY_SQL = """
+WITH rows AS (
+  SELECT nullif(regexp_replace(phone, '""" + WHITE_SPACE_CLASS + """+', '', 'g'), '') AS phone, list_id, list_time,
+         nullif(trim(regexp_replace(nfc_normalize(account_name), '""" + WHITE_SPACE_CLASS + """+', ' ', 'g')), '') AS name
+  FROM flat_listings)
+SELECT phone, count(DISTINCT list_id) AS n_listings, count(*) AS n_rows,
+       count(DISTINCT name) AS n_names, min(list_time) AS first_list_time,
+       max(list_time) AS last_list_time
+FROM rows WHERE phone IS NOT NULL GROUP BY phone
+"""
+
+TOP_SELLERS_SQL = """
+WITH per_seller AS (
+  SELECT region, nullif(regexp_replace(phone, '""" + WHITE_SPACE_CLASS + """+', '', 'g'), '') AS phone,
+         count(DISTINCT list_id) AS n_listings
+  FROM flat_listings WHERE region IS NOT NULL AND list_id IS NOT NULL
+  GROUP BY 1, 2 HAVING phone IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY region ORDER BY n_listings DESC, phone) AS rank
+  FROM per_seller)
+SELECT region, CAST(rank AS INTEGER) AS rank, phone, n_listings FROM ranked WHERE rank <= 10
+"""
+
+DAILY_NEW_LISTINGS_SQL = """
+WITH firsts AS (
+  SELECT list_id, min(list_time) AS t FROM flat_listings
+  WHERE list_id IS NOT NULL AND list_time IS NOT NULL GROUP BY list_id),
+regions AS (
+  SELECT f.list_id, f.t, min(l.region) AS region
+  FROM firsts f JOIN flat_listings l ON l.list_id = f.list_id AND l.list_time = f.t
+  GROUP BY f.list_id, f.t)
+SELECT CAST(make_timestamp((t + 7 * 3600000) * 1000) AS DATE) AS listed_date, region,
+       count(*) AS n_new
+FROM regions GROUP BY 1, 2
+"""
+
+
 def market_summary(df: DataFrame) -> DataFrame:
     """Per (region, category): rows, rows from businesses, latest posting time."""
     return (df.groupBy("region", "category")
