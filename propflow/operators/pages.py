@@ -15,6 +15,36 @@ from propflow.functions import json_values as J
 
 PAGE_KEYS = ["fetch_id", "run_id", "page"]
 
+# The same rules in SQL over a table named page_responses (used to check the plans).
+PAGE_IDS_SQL = """
+WITH ok AS (
+  SELECT fetch_id, run_id, page, json_extract(payload, '$.ads') AS ads
+  FROM page_responses
+  WHERE status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+elems AS (
+  SELECT fetch_id, run_id, page, i - 1 AS pos, json_extract(ads, '$[' || (i - 1) || ']') AS e
+  FROM ok, generate_series(1, CAST(coalesce(json_array_length(ads), 0) AS BIGINT)) AS g(i)
+  WHERE json_type(ads) = 'ARRAY'),
+typed AS (
+  SELECT fetch_id, run_id, page, CAST(pos AS INTEGER) AS pos,
+         CASE WHEN json_type(e, '$.list_id') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract(e, '$.list_id') AS BIGINT)
+              WHEN json_type(e, '$.list_id') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(e, '$.list_id'), '[0-9]+')
+              THEN TRY_CAST(json_extract_string(e, '$.list_id') AS BIGINT) END AS list_id
+  FROM elems)
+SELECT * FROM typed WHERE list_id IS NOT NULL
+"""
+
+PAGE_ID_COUNTS_SQL = """
+WITH ids AS (""" + PAGE_IDS_SQL + """)
+SELECT p.fetch_id, p.run_id, p.page,
+       coalesce(p.status = 200 AND json_valid(p.payload) AND json_type(p.payload) = 'OBJECT', false) AS ok,
+       coalesce(c.n, 0) AS n_ids
+FROM page_responses p
+LEFT JOIN (SELECT fetch_id, count(*) AS n FROM ids GROUP BY fetch_id) c ON c.fetch_id = p.fetch_id
+"""
+
 
 def _element_id(e: Column) -> Column:
     k = F.schema_of_variant(F.try_variant_get(e, "$.list_id", "variant"))
