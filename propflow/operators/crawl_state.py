@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from propflow.functions import json_values as J
 from propflow.functions.outcomes import EMPTY, ERROR, GONE, OK, with_outcome
-from propflow.operators.pages import page_id_counts, page_ids
+from propflow.operators.pages import PAGE_ID_COUNTS_SQL, PAGE_IDS_SQL, page_id_counts, page_ids
 
 def _latest():
     return F.struct("fetched_at", "fetch_id")
@@ -83,6 +83,69 @@ FROM ranked GROUP BY list_id
 """
 
 
+DISCOVERY_SQL = """
+WITH ids AS (""" + PAGE_IDS_SQL + """)
+SELECT list_id, false AS is_new FROM (SELECT DISTINCT list_id FROM id_registry WHERE list_id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT list_id, true AS is_new FROM ids
+WHERE list_id NOT IN (SELECT list_id FROM id_registry WHERE list_id IS NOT NULL)
+"""
+
+SAMPLE_IDS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY list_id) AS INTEGER) AS rank, list_id
+FROM (""" + DISCOVERY_SQL + """) ORDER BY list_id LIMIT 10
+"""
+
+PAGE_NEW_IDS_SQL = """
+WITH ids AS (""" + PAGE_IDS_SQL + """),
+timed AS (SELECT i.list_id, p.fetched_at, p.fetch_id FROM ids i JOIN page_responses p USING (fetch_id)),
+firsts AS (
+  SELECT list_id, arg_min(fetch_id, (fetched_at, fetch_id)) AS fetch_id FROM timed
+  WHERE list_id NOT IN (SELECT list_id FROM id_registry WHERE list_id IS NOT NULL)
+  GROUP BY list_id)
+SELECT p.fetch_id, p.run_id, p.page, coalesce(c.n, 0) AS n_new
+FROM page_responses p
+LEFT JOIN (SELECT fetch_id, count(*) AS n FROM firsts GROUP BY fetch_id) c ON c.fetch_id = p.fetch_id
+"""
+
+PRUNE_GONE_IDS_SQL = """
+WITH ids AS (""" + PAGE_IDS_SQL + """),
+rated AS (""" + FETCH_OUTCOMES_SQL.replace("fetch_id, run_id, list_id,",
+                                           "fetch_id, run_id, list_id, fetched_at,") + """),
+seen AS (SELECT i.list_id, max(p.fetched_at) AS last_seen FROM ids i JOIN page_responses p USING (fetch_id)
+         GROUP BY i.list_id),
+gone AS (SELECT list_id, max(fetched_at) AS last_gone FROM rated WHERE outcome = 'gone' GROUP BY list_id),
+cands AS (SELECT list_id FROM id_registry WHERE list_id IS NOT NULL UNION SELECT list_id FROM seen)
+SELECT c.list_id FROM cands c
+LEFT JOIN seen s USING (list_id) LEFT JOIN gone g USING (list_id)
+WHERE g.last_gone IS NULL OR s.last_seen > g.last_gone
+"""
+
+CRAWL_RUN_REPORT_SQL = """
+WITH ids AS (""" + PAGE_IDS_SQL + """),
+counts AS (""" + PAGE_ID_COUNTS_SQL + """),
+rated AS (""" + FETCH_OUTCOMES_SQL + """),
+page_side AS (SELECT run_id, count(*) AS pages, count(*) FILTER (WHERE NOT ok) AS pages_failed,
+                     sum(n_ids) AS ids_seen FROM counts GROUP BY run_id),
+distinct_side AS (SELECT run_id, count(DISTINCT list_id) AS distinct_ids FROM ids GROUP BY run_id),
+detail_side AS (SELECT run_id, count(*) AS details,
+                       count(*) FILTER (WHERE outcome = 'ok') AS n_ok,
+                       count(*) FILTER (WHERE outcome = 'empty') AS n_empty,
+                       count(*) FILTER (WHERE outcome = 'gone') AS n_gone,
+                       count(*) FILTER (WHERE outcome = 'error') AS n_error
+                FROM rated GROUP BY run_id),
+runs AS (SELECT run_id FROM page_side UNION SELECT run_id FROM detail_side)
+SELECT r.run_id,
+       CAST(coalesce(pages, 0) AS BIGINT) AS pages, CAST(coalesce(pages_failed, 0) AS BIGINT) AS pages_failed,
+       CAST(coalesce(ids_seen, 0) AS BIGINT) AS ids_seen, CAST(coalesce(distinct_ids, 0) AS BIGINT) AS distinct_ids,
+       CAST(coalesce(details, 0) AS BIGINT) AS details, CAST(coalesce(n_ok, 0) AS BIGINT) AS n_ok,
+       CAST(coalesce(n_empty, 0) AS BIGINT) AS n_empty, CAST(coalesce(n_gone, 0) AS BIGINT) AS n_gone,
+       CAST(coalesce(n_error, 0) AS BIGINT) AS n_error
+FROM runs r LEFT JOIN page_side USING (run_id) LEFT JOIN distinct_side USING (run_id)
+LEFT JOIN detail_side USING (run_id)
+"""
+
+
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """One row per detail response with its outcome."""
     return rated(responses).select("fetch_id", "run_id", "list_id", "outcome")
