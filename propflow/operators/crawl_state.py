@@ -146,6 +146,55 @@ LEFT JOIN detail_side USING (run_id)
 """
 
 
+DETAIL_FETCH_RUN_SQL = """
+WITH rated AS (""" + FETCH_OUTCOMES_SQL.replace("fetch_id, run_id, list_id,",
+                                                "fetch_id, run_id, list_id, fetched_at, payload,") + """),
+latest AS (SELECT list_id, arg_max(payload, (fetched_at, fetch_id)) AS payload
+           FROM rated WHERE outcome = 'ok' GROUP BY list_id),
+fetched AS (SELECT CAST(list_id AS VARCHAR) AS id, payload, true AS from_fetch FROM latest)
+SELECT id, payload, false AS from_fetch FROM raw_store WHERE id NOT IN (SELECT id FROM fetched)
+UNION ALL SELECT id, payload, from_fetch FROM fetched
+"""
+
+CRAWL_TOTALS_SQL = """
+WITH reg AS (SELECT CAST(list_id AS VARCHAR) AS k FROM (""" + PRUNE_GONE_IDS_SQL + """)),
+sto AS (SELECT id AS k FROM (""" + DETAIL_FETCH_RUN_SQL + """))
+SELECT (SELECT count(*) FROM reg) AS n_registered,
+       (SELECT count(*) FROM sto) AS n_stored,
+       (SELECT count(*) FROM reg WHERE k NOT IN (SELECT k FROM sto)) AS n_pending,
+       (SELECT count(*) FROM sto WHERE k NOT IN (SELECT k FROM reg)) AS n_unregistered_stored
+"""
+
+NEXT_FRONTIER_SQL = """
+WITH reg AS (""" + PRUNE_GONE_IDS_SQL + """),
+sto AS (SELECT id FROM (""" + DETAIL_FETCH_RUN_SQL + """)),
+rated AS (""" + FETCH_OUTCOMES_SQL.replace("fetch_id, run_id, list_id,",
+                                           "fetch_id, run_id, list_id, fetched_at,") + """),
+last AS (SELECT list_id, arg_max(outcome, (fetched_at, fetch_id)) AS last_outcome, count(*) AS attempts
+         FROM rated GROUP BY list_id)
+SELECT r.list_id, l.last_outcome, CAST(coalesce(l.attempts, 0) AS BIGINT) AS attempts
+FROM reg r LEFT JOIN last l USING (list_id)
+WHERE CAST(r.list_id AS VARCHAR) NOT IN (SELECT id FROM sto)
+"""
+
+TIME_ON_MARKET_SQL = """
+WITH rated AS (""" + FETCH_OUTCOMES_SQL.replace("fetch_id, run_id, list_id,",
+                                                "fetch_id, run_id, list_id, fetched_at, payload,") + """),
+gone AS (SELECT list_id, min(fetched_at) AS gone_at FROM rated WHERE outcome = 'gone' GROUP BY list_id),
+latest AS (SELECT list_id, arg_max(payload, (fetched_at, fetch_id)) AS payload
+           FROM rated WHERE outcome = 'ok' GROUP BY list_id),
+docs AS (SELECT g.list_id, g.gone_at, coalesce(l.payload, s.payload) AS doc
+         FROM gone g LEFT JOIN latest l USING (list_id)
+         LEFT JOIN raw_store s ON s.id = CAST(g.list_id AS VARCHAR)),
+posted AS (SELECT list_id, gone_at,
+                  CASE WHEN json_valid(doc) AND json_type(doc, '$.ad.list_time') IN ('BIGINT', 'UBIGINT')
+                       THEN TRY_CAST(json_extract(doc, '$.ad.list_time') AS BIGINT) END AS posted
+           FROM docs)
+SELECT list_id, posted, gone_at, (epoch_ms(gone_at) - posted) / 86400000.0 AS days_on_market
+FROM posted WHERE posted IS NOT NULL
+"""
+
+
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """One row per detail response with its outcome."""
     return rated(responses).select("fetch_id", "run_id", "list_id", "outcome")

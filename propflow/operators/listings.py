@@ -16,6 +16,22 @@ NEWEST = ("list_time", "ad_id")
 NEWEST_THEN_PRICE = ("list_time", "ad_id", "price", "area")
 
 
+_SNAPSHOT_ORDER = ("list_time DESC NULLS LAST, ad_id DESC NULLS LAST, state DESC NULLS LAST, "
+                   "type DESC NULLS LAST, account_name DESC NULLS LAST, phone DESC NULLS LAST, "
+                   "region DESC NULLS LAST, category DESC NULLS LAST, company_ad DESC NULLS LAST, "
+                   "subject DESC NULLS LAST, body DESC NULLS LAST, price DESC NULLS LAST, "
+                   "area DESC NULLS LAST, region_name DESC NULLS LAST, area_name DESC NULLS LAST")
+
+# Snapshots in SQL over a table named flat_listings, with the same tie-breaking.
+SERVING_SNAPSHOT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY list_id ORDER BY """ + _SNAPSHOT_ORDER + """) AS rn
+  FROM flat_listings WHERE list_id IS NOT NULL) WHERE rn = 1
+"""
+
+SNAPSHOT_AS_OF_SQL = SERVING_SNAPSHOT_SQL.replace(
+    "WHERE list_id IS NOT NULL", "WHERE list_id IS NOT NULL AND list_time <= 1752537600000")
+
 def latest_per_key(df: DataFrame, key: str = "list_id", order=NEWEST) -> DataFrame:
     """Per non-null ``key``, the row that is largest by ``order`` (nulls lowest).
 
