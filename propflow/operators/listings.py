@@ -32,6 +32,48 @@ SELECT * EXCLUDE (rn) FROM (
 SNAPSHOT_AS_OF_SQL = SERVING_SNAPSHOT_SQL.replace(
     "WHERE list_id IS NOT NULL", "WHERE list_id IS NOT NULL AND list_time <= 1752537600000")
 
+# Current listings ordered by posting time, ad id, price and area, then the other columns.
+NEWEST_THEN_PRICE_SNAPSHOT_SQL = SERVING_SNAPSHOT_SQL.replace(
+    _SNAPSHOT_ORDER,
+    "list_time DESC NULLS LAST, ad_id DESC NULLS LAST, price DESC NULLS LAST, area DESC NULLS LAST, "
+    "state DESC NULLS LAST, type DESC NULLS LAST, account_name DESC NULLS LAST, "
+    "phone DESC NULLS LAST, region DESC NULLS LAST, category DESC NULLS LAST, "
+    "company_ad DESC NULLS LAST, subject DESC NULLS LAST, body DESC NULLS LAST, "
+    "region_name DESC NULLS LAST, area_name DESC NULLS LAST")
+
+# The Unicode White_Space characters, as a regex class for SQL engines whose \\s is ASCII.
+WHITE_SPACE_CLASS = ("[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+                     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+
+
+def _collapse_sql(expr: str) -> str:
+    return f"nullif(trim(regexp_replace({expr}, '{WHITE_SPACE_CLASS}+', ' ', 'g')), '')"
+
+
+CLEAN_LISTINGS_SQL = f"""
+SELECT CASE WHEN regexp_full_match(list_id, '[0-9]+') THEN TRY_CAST(list_id AS BIGINT) END AS list_id,
+       ad_id, list_time, state, type, {_collapse_sql('account_name')} AS account_name, phone, region,
+       category, company_ad, {_collapse_sql('subject')} AS subject, {_collapse_sql('body')} AS body,
+       CASE WHEN price > 0 THEN price END AS price, CASE WHEN area > 0 THEN area END AS area,
+       region_name, area_name
+FROM flat_listings
+"""
+
+NORMALIZE_TEXT_SQL = """
+SELECT list_id, ad_id, list_time, nfc_normalize(state) AS state, nfc_normalize(type) AS type,
+       nfc_normalize(account_name) AS account_name, nfc_normalize(phone) AS phone, region, category,
+       company_ad, nfc_normalize(subject) AS subject, nfc_normalize(body) AS body, price, area,
+       nfc_normalize(region_name) AS region_name, nfc_normalize(area_name) AS area_name
+FROM flat_listings
+"""
+
+DERIVE_COLUMNS_SQL = """
+SELECT *, make_timestamp(list_time * 1000) AS listed_at,
+       CAST(make_timestamp(list_time * 1000) AS DATE) AS listed_date,
+       CASE WHEN area <> 0 THEN CAST(price AS DOUBLE) / area END AS price_per_area
+FROM flat_listings
+"""
+
 def latest_per_key(df: DataFrame, key: str = "list_id", order=NEWEST) -> DataFrame:
     """Per non-null ``key``, the row that is largest by ``order`` (nulls lowest).
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propflow.functions.text import collapse_whitespace, nfc, strip_whitespace
-from propflow.operators.listings import local_date, serving_snapshot, utc_date_of_millis
+from propflow.operators.listings import (SERVING_SNAPSHOT_SQL, WHITE_SPACE_CLASS, local_date,
+                                         serving_snapshot, utc_date_of_millis)
 from propflow.operators.order_stats import exact_median, join_on_keys
 from propflow.storage import cut_lineage
 
@@ -54,10 +55,6 @@ FROM ordered WHERE prev_price IS NOT NULL AND price <> prev_price
 """
 
 
-# The Unicode White_Space characters, as a regex class for SQL engines whose \\s is ASCII.
-WHITE_SPACE_CLASS = ("[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-                     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
-
 DASHBOARD_ROLLUP_SQL = """
 SELECT CAST(CASE grouping(r, a) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
        r AS region_name, a AS area_name, count(*) AS n_listings,
@@ -121,6 +118,41 @@ FROM regions GROUP BY 1, 2
 """
 
 
+PRICE_PER_AREA_STATS_SQL = """
+WITH snap AS (""" + SERVING_SNAPSHOT_SQL + """)
+SELECT nfc_normalize(region_name) AS region_name, nfc_normalize(area_name) AS area_name, category,
+       count(*) AS n_listings, median(price / area) AS median_ppa
+FROM snap WHERE type = 'sale' AND price > 0 AND area > 0
+GROUP BY 1, 2, 3
+"""
+
+SELLER_CONCENTRATION_SQL = """
+WITH snap AS (""" + SERVING_SNAPSHOT_SQL + """),
+per_seller AS (
+  SELECT region, nullif(regexp_replace(phone, '""" + WHITE_SPACE_CLASS + """+', '', 'g'), '') AS phone,
+         count(*) AS n
+  FROM snap WHERE region IS NOT NULL GROUP BY 1, 2 HAVING phone IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY region ORDER BY n DESC, phone) AS rank FROM per_seller)
+SELECT region, CAST(sum(n) AS BIGINT) AS n_listings, count(*) AS n_sellers,
+       sum(CASE WHEN rank <= 10 THEN n ELSE 0 END) / sum(n) AS top_share,
+       sum(n * n) / (sum(n) * sum(n)) AS hhi
+FROM ranked GROUP BY region
+"""
+
+MONTHLY_PRICE_INDEX_SQL = """
+WITH versions AS (
+  SELECT DISTINCT list_id, list_time, price, area, region_name, area_name FROM flat_listings
+  WHERE type = 'sale' AND price > 0 AND area > 0 AND list_id IS NOT NULL AND list_time IS NOT NULL),
+monthly AS (
+  SELECT nfc_normalize(region_name) AS region_name, nfc_normalize(area_name) AS area_name,
+         CAST(date_trunc('month', make_timestamp(list_time * 1000)) AS DATE) AS month,
+         count(*) AS n_versions, median(price / area) AS median_ppa
+  FROM versions GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN lag(median_ppa) OVER w > 0 THEN median_ppa / lag(median_ppa) OVER w - 1.0 END AS change
+FROM monthly WINDOW w AS (PARTITION BY region_name, area_name ORDER BY month)
+"""
+
+
 def market_summary(df: DataFrame) -> DataFrame:
     """Per (region, category): rows, rows from businesses, latest posting time."""
     return (df.groupBy("region", "category")

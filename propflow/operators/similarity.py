@@ -17,10 +17,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propflow.functions.text import TERM, nfc, strip_whitespace, title_key
-from propflow.operators.listings import NEWEST_THEN_PRICE, serving_snapshot
+from propflow.operators.listings import (NEWEST_THEN_PRICE, NEWEST_THEN_PRICE_SNAPSHOT_SQL,
+                                         WHITE_SPACE_CLASS, serving_snapshot)
 from propflow.storage import cut_lineage
 
 
+TOP_SUBJECT_TERMS_SQL = """
+WITH snap AS (""" + NEWEST_THEN_PRICE_SNAPSHOT_SQL + """),
+terms AS (
+  SELECT DISTINCT list_id, category,
+         unnest(regexp_extract_all(lower(nfc_normalize(subject)), '[\\p{L}\\p{M}\\p{Nd}]+')) AS term
+  FROM snap WHERE category IS NOT NULL AND subject IS NOT NULL),
+counts AS (SELECT category, term, count(*) AS n FROM terms GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY n DESC, term) AS rank FROM counts)
+SELECT category, CAST(rank AS INTEGER) AS rank, term, n FROM ranked WHERE rank <= 20
+"""
+
+DUPLICATE_LISTINGS_SQL = """
+WITH snap AS (""" + NEWEST_THEN_PRICE_SNAPSHOT_SQL + """),
+keyed AS (
+  SELECT nullif(regexp_replace(phone, '""" + WHITE_SPACE_CLASS + """+', '', 'g'), '') AS phone,
+         nullif(trim(regexp_replace(lower(nfc_normalize(subject)), '""" + WHITE_SPACE_CLASS + """+', ' ', 'g')), '') AS title,
+         list_id
+  FROM snap)
+SELECT phone, title, list_sort(list(list_id)) AS list_ids, CAST(count(*) AS INTEGER) AS n
+FROM keyed WHERE phone IS NOT NULL AND title IS NOT NULL
+GROUP BY phone, title HAVING count(*) >= 2
+"""
+
+
 def subject_terms(subject):
     """Distinct terms of a title: maximal runs of letters, marks and digits of its
     NFC lower-case form."""
