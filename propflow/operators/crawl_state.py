@@ -195,6 +195,27 @@ FROM posted WHERE posted IS NOT NULL
 """
 
 
+LISTING_STATUS_SQL = """
+WITH ids AS (""" + PAGE_IDS_SQL + """),
+reg AS (""" + PRUNE_GONE_IDS_SQL + """),
+sto AS (SELECT id FROM (""" + DETAIL_FETCH_RUN_SQL + """)),
+known AS (
+  SELECT list_id FROM id_registry UNION SELECT list_id FROM ids
+  UNION SELECT list_id FROM detail_responses
+  UNION SELECT TRY_CAST(id AS BIGINT) FROM raw_store WHERE regexp_full_match(id, '[0-9]+')),
+flags AS (
+  SELECT k.list_id,
+         k.list_id IN (SELECT list_id FROM reg) AS registered,
+         CAST(k.list_id AS VARCHAR) IN (SELECT id FROM sto) AS stored,
+         k.list_id IN (SELECT list_id FROM id_registry WHERE list_id IS NOT NULL) AS saved
+  FROM known k WHERE k.list_id IS NOT NULL)
+SELECT list_id, registered, stored,
+       CASE WHEN NOT registered THEN 'gone' WHEN stored THEN 'stored'
+            WHEN NOT saved THEN 'new' ELSE 'pending' END AS status
+FROM flags
+"""
+
+
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """One row per detail response with its outcome."""
     return rated(responses).select("fetch_id", "run_id", "list_id", "outcome")
