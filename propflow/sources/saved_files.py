@@ -17,9 +17,6 @@ from propflow.schemas import REGISTRY_SCHEMA, STORE_SCHEMA
 
 _FAIL_FAST = {"mode": "FAILFAST"}
 
-# What a registry import must return, in SQL over the registry table it was saved from.
-REGISTRY_IMPORT_SQL = "SELECT DISTINCT list_id FROM id_registry WHERE list_id IS NOT NULL"
-
 
 def _whole_text(spark: SparkSession, path: str) -> DataFrame | None:
     try:
