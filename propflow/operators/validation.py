@@ -24,6 +24,46 @@ MALFORMED, TYPE_MISMATCH, MISSING_ID, MISSING_AD, ID_MISMATCH = (
 AD = "$.data.ad"
 
 
+# The validation rules in SQL over a table named landing_lines (used to check the plan).
+_SQL_WHITE_SPACE = ("[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+                    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+_SQL_KINDS = {"bigint": ("('BIGINT', 'UBIGINT')", "BIGINT"), "int": ("('BIGINT', 'UBIGINT')", "INTEGER"),
+              "double": ("('BIGINT', 'UBIGINT', 'DOUBLE')", "DOUBLE"), "boolean": ("('BOOLEAN')", "BOOLEAN"),
+              "string": ("('VARCHAR')", "VARCHAR")}
+
+
+def _sql_mistyped(path: str, kind: str) -> str:
+    kinds, cast = _SQL_KINDS[kind]
+    value = (f"json_extract_string(v, '{path}')" if kind == "string"
+             else f"TRY_CAST(json_extract(v, '{path}') AS {cast})")
+    return (f"(json_type(v, '{path}') IS NOT NULL AND json_type(v, '{path}') <> 'NULL' "
+            f"AND NOT coalesce(json_type(v, '{path}') IN {kinds} AND {value} IS NOT NULL, false))")
+
+
+QUARANTINE_RECORDS_SQL = (
+    "WITH lines AS (SELECT file_name, line_no, value FROM landing_lines "
+    f"WHERE NOT regexp_full_match(value, '{_SQL_WHITE_SPACE}*')), "
+    "objs AS (SELECT file_name, line_no, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' "
+    "THEN value END AS v FROM lines), "
+    "ids AS (SELECT *, CASE WHEN json_type(v, '$.id') IN ('BIGINT', 'UBIGINT') "
+    "THEN TRY_CAST(json_extract(v, '$.id') AS BIGINT) WHEN json_type(v, '$.id') = 'VARCHAR' "
+    "AND regexp_full_match(json_extract_string(v, '$.id'), '[0-9]+') "
+    "THEN TRY_CAST(json_extract_string(v, '$.id') AS BIGINT) END AS id_value, "
+    "CASE WHEN json_type(v, '$.data.ad.list_id') IN ('BIGINT', 'UBIGINT') "
+    "THEN TRY_CAST(json_extract(v, '$.data.ad.list_id') AS BIGINT) END AS inner_id FROM objs), "
+    "reasons AS (SELECT file_name, line_no, CASE WHEN v IS NULL THEN 'malformed' WHEN "
+    "(json_type(v, '$.id') IS NOT NULL AND json_type(v, '$.id') <> 'NULL' AND NOT ("
+    "json_type(v, '$.id') = 'VARCHAR' OR (json_type(v, '$.id') IN ('BIGINT', 'UBIGINT') "
+    "AND TRY_CAST(json_extract(v, '$.id') AS BIGINT) IS NOT NULL))) OR "
+    + " OR ".join(_sql_mistyped(f"$.data.ad.{n}", t.simpleString()) for n, t in EXTENDED_AD_FIELDS)
+    + " THEN 'type_mismatch' "
+    "WHEN json_type(v, '$.id') IS NULL OR json_type(v, '$.id') = 'NULL' THEN 'missing_id' "
+    "WHEN coalesce(json_type(v, '$.data.ad'), '') <> 'OBJECT' THEN 'missing_ad' "
+    "WHEN inner_id IS NULL OR id_value IS NULL OR inner_id <> id_value THEN 'id_mismatch' "
+    "END AS reason FROM ids) "
+    "SELECT file_name, line_no, reason IS NULL AS good, reason FROM reasons")
+
+
 def _object(value: Column) -> Column:
     v = J.parse(value)
     return F.when(J.is_object_text(value, v), v)
