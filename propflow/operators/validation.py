@@ -64,6 +64,34 @@ QUARANTINE_RECORDS_SQL = (
     "SELECT file_name, line_no, reason IS NULL AS good, reason FROM reasons")
 
 
+_SQL_LIST_TIME = ("CASE WHEN json_type(v, '$.data.ad.list_time') IN ('BIGINT', 'UBIGINT') "
+                  "THEN TRY_CAST(json_extract(v, '$.data.ad.list_time') AS BIGINT) END")
+
+LANDING_FILE_STATS_SQL = (
+    "WITH q AS (" + QUARANTINE_RECORDS_SQL + "), "
+    "l AS (SELECT file_name, line_no, file_time, value, "
+    f"regexp_full_match(value, '{_SQL_WHITE_SPACE}*') AS blank FROM landing_lines), "
+    "t AS (SELECT l.file_name, l.file_time, l.blank, q.good, "
+    "CASE WHEN q.good THEN l.value END AS v FROM l LEFT JOIN q USING (file_name, line_no)), "
+    "u AS (SELECT *, " + _SQL_LIST_TIME + " AS lt FROM t) "
+    "SELECT file_name, min(file_time) AS file_time, count(*) AS n_lines, "
+    "count(*) FILTER (WHERE blank) AS n_blank, count(*) FILTER (WHERE good) AS n_good, "
+    "count(*) FILTER (WHERE NOT good) AS n_rejected, min(lt) AS min_list_time, "
+    "max(lt) AS max_list_time FROM u GROUP BY file_name")
+
+LATE_ROW_COUNTS_SQL = (
+    "WITH lines AS (SELECT file_name, file_time, CASE WHEN json_valid(value) "
+    "AND json_type(value) = 'OBJECT' THEN value END AS v FROM landing_lines "
+    f"WHERE NOT regexp_full_match(value, '{_SQL_WHITE_SPACE}*')), "
+    "rows AS (SELECT file_name, file_time, " + _SQL_LIST_TIME + " AS lt FROM lines), "
+    "files AS (SELECT file_name, min(file_time) AS ft, max(lt) AS mx FROM rows GROUP BY file_name), "
+    "marks AS (SELECT file_name, max(mx) OVER (ORDER BY ft, file_name ROWS BETWEEN UNBOUNDED "
+    "PRECEDING AND 1 PRECEDING) - 86400000 AS wm FROM files) "
+    "SELECT r.file_name, count(*) AS n_rows, count(*) FILTER (WHERE lt IS NULL) AS n_no_time, "
+    "count(*) FILTER (WHERE lt < wm) AS n_late FROM rows r JOIN marks USING (file_name) "
+    "GROUP BY r.file_name")
+
+
 def _object(value: Column) -> Column:
     v = J.parse(value)
     return F.when(J.is_object_text(value, v), v)
