@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propflow.llm.arrow_text import slices, text_bytes
-from propflow.llm.winnowing import BYTE_CODES, anchors, gram_hashes, span_hashes
+from propflow.llm.winnowing import BYTE_CODES, anchors, gram_hashes, mix, span_hashes
 
 LAST_ID = (1 << 63) - 1
 SEED_WORDS = 6
@@ -53,24 +53,12 @@ class Words:
         return data[taken], np.concatenate([[0], np.cumsum(taken)])[self.texts]
 
 
-def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Values of a list column and the row of each; null lists are empty."""
-    lists = column.fill_null([]) if column.null_count else column
-    return lists.flatten().to_numpy(zero_copy_only=False), lists.value_parent_indices().to_numpy() \
-        if hasattr(lists, "value_parent_indices") else np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-
-
-def _among(text: np.ndarray, value: np.ndarray, column: pa.Array) -> np.ndarray:
-    """Whether each value stands in its text's list."""
-    listed, row = _flat(column)
-    if not len(listed):
-        return np.zeros(len(value), bool)
-    pair = lambda v, r: np.rec.fromarrays([r.astype(np.int64), v.astype(np.int64)])
-    both = np.concatenate([pair(listed, row), pair(value, text)])
-    _, name = np.unique(both, return_inverse=True)
-    known = np.zeros(name.max() + 1, bool)
-    known[name[:len(listed)]] = True
-    return known[name[len(listed):]]
+def among(text: np.ndarray, value: np.ndarray, column: pa.Array) -> np.ndarray:
+    """Whether each value stands in its text's list; null lists are empty."""
+    lists = column.fill_null([])
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    tagged = lambda v, r: mix(v.astype(np.int64).view(np.uint64) ^ mix(r.astype(np.uint64)))
+    return np.isin(tagged(value, text), tagged(lists.flatten().to_numpy(zero_copy_only=False), row))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -85,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     """
     seed, window = min(SEED_WORDS, length), length - min(SEED_WORDS, length) + 1
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(LAST_ID)).alias("key"),
-                        F.hash("text").alias("tie"))
+                        F.pmod(F.hash("text"), F.lit(1 << 20)).cast("long").alias("tie"))
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,32 +83,34 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
                 found = gram_hashes(words.codes, seed)[at] if len(at) else np.zeros(0, np.uint64)
                 rows = pa.array(words.text[at])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), part.column("key").take(rows), part.column("tie").take(rows)],
-                    ["seed", "key", "tie"])
+                    [pa.array(found.view(np.int64)), part.column("key").take(rows)], ["seed", "key"])
 
     def candidates(part: pa.RecordBatch) -> tuple[Words, np.ndarray]:
         words = Words(part.column("text"))
         starts, anchor, _ = anchors(words.codes, words.ends, seed, window)
-        alone = _among(words.text[starts], anchor.view(np.int64), part.column("alone"))
+        alone = among(words.text[starts], anchor.view(np.int64), part.column("alone"))
         return words, starts[~alone]
 
+    def places(part: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarray:
+        """Starts in their texts, behind the number that tells texts with one id apart."""
+        text = words.text[starts]
+        return (part.column("tie").to_numpy()[text] << 36) | (starts - words.of_text[text])
+
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words, starts = candidates(part)
-                rows = pa.array(words.text[starts])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(span_hashes(words.codes, starts, starts + length).view(np.int64)),
-                     part.column("key").take(rows), part.column("tie").take(rows),
-                     pa.array((starts - words.of_text[words.text[starts]]).astype(np.int32))],
-                    ["passage", "key", "tie", "start"])
+                     part.column("key").take(pa.array(words.text[starts])), pa.array(places(part, words, starts))],
+                    ["passage", "key", "place"])
 
     def removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words, starts = candidates(part)
                 text = words.text[starts]
-                first = _among(text, starts - words.of_text[text], part.column("firsts"))
+                first = among(text, places(part, words, starts), part.column("firsts"))
                 steps = np.zeros(len(words.codes) + 1, np.int32)
                 np.add.at(steps, starts[~first], 1)
                 np.add.at(steps, starts[~first] + length, -1)
@@ -132,14 +122,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
                      pa.StringArray.from_buffers(len(part), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))],
                     ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    once = (keyed.mapInArrow(seeds, "seed long, key long, tie int").groupBy("seed")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min("tie").alias("tie")).where("n = 1"))
-    alone = once.groupBy("key", "tie").agg(F.collect_list("seed").alias("alone"))
-    seeded = keyed.join(alone, ["key", "tie"], "left").select("key", "tie", "doc_id", "text", "alone")
-    first = (seeded.mapInArrow(passages, "passage long, key long, tie int, start int").groupBy("passage")
-             .agg(F.min(F.struct("key", "tie", "start")).alias("at")))
-    firsts = first.groupBy("at.key", "at.tie").agg(F.collect_list("at.start").alias("firsts"))
-    return seeded.join(firsts, ["key", "tie"], "left").select("doc_id", "text", "alone", "firsts").mapInArrow(
+    once = (keyed.mapInArrow(seeds, "seed long, key long").groupBy("seed")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key")).where("n = 1"))
+    alone = once.groupBy("key").agg(F.collect_list("seed").alias("alone"))
+    seeded = keyed.join(alone, "key", "left").select("key", "tie", "doc_id", "text", "alone")
+    first = (seeded.mapInArrow(passages, "passage long, key long, place long").groupBy("passage")
+             .agg(F.min(F.struct("key", "place")).alias("at")))
+    firsts = first.groupBy("at.key").agg(F.collect_list("at.place").alias("firsts"))
+    return seeded.join(firsts, "key", "left").select("doc_id", "text", "tie", "alone", "firsts").mapInArrow(
         removal, "doc_id long, n_words long, n_removed long, kept_text string")
 
 

@@ -1,11 +1,12 @@
-"""Repeated passages against a plain pass over all windows."""
+"""Repeated word passages and byte strings against a plain pass over all windows."""
 
 import random
 import re
 
+import numpy as np
 import pytest
 
-from propflow.llm import repeated_passages
+from propflow.llm import repeated_passages, run_length_index
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -56,3 +57,49 @@ def test_repeated_rows_and_null_ids(spark):
         ("7", 2, 0), ("7", 30, 0), ("7", 30, 0), ("None", 30, 30), ("None", 30, 30)]
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
+
+
+def plain_byte_removal(docs, length=50):
+    holder, out = {}, {}
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in sorted(docs)]
+    for doc_id, data in texts:
+        drop = bytearray(len(data))
+        for i in range(len(data) - length + 1):
+            if holder.setdefault(data[i:i + length], doc_id) < doc_id:
+                drop[i:i + length] = b"\1" * length
+        kept = bytes(b for b, d in zip(data, drop) if not d)
+        out[doc_id] = (len(data), sum(drop), len(re.findall(b"\1+", drop)), kept)
+    return out
+
+
+@pytest.mark.parametrize("length", [50, 20])
+def test_byte_strings_of_earlier_documents_go(spark, length, monkeypatch):
+    docs = made_up_documents() + [(2000, "a" * 60), (1999, "a" * 500), (2001, "\x00" * 70), (2002, "\x00" * 55)]
+    frame = spark.createDataFrame([(*d, "clash") for d in docs], "doc_id long, text string, alone string").repartition(5)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+           for r in run_length_index.remove_repeated_bytes(frame, length).collect()}
+    assert got == plain_byte_removal(docs, length)
+
+
+def test_index_finds_the_oldest_text_of_each_string():
+    pick = random.Random(2)
+    for length in (3, 9, 20):
+        texts = [bytes(pick.choices(b"ab\0\xff", k=pick.randint(0, 60))) for _ in range(40)]
+        ends = np.cumsum([len(t) for t in texts])
+        text, start = run_length_index.first_holders(np.frombuffer(b"".join(texts), np.uint8), ends, length)
+        got = {(texts[t][s:s + length], t) for t, s in zip(text, start)}
+        oldest = {}
+        for i, t in enumerate(texts):
+            for s in range(len(t) - length + 1):
+                oldest.setdefault(t[s:s + length], i)
+        assert got == set(oldest.items())
+
+
+def test_byte_strings_of_odd_rows(spark):
+    text = "".join(str(i) for i in range(60))
+    rows = [(None, text), (None, text), (7, text), (7, text), (7, "other")]
+    got = run_length_index.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_bytes, r.n_removed) for r in got) == [
+        ("7", 5, 0), ("7", 110, 0), ("7", 110, 0), ("None", 110, 110), ("None", 110, 110)]
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert run_length_index.remove_repeated_bytes(empty).count() == 0
