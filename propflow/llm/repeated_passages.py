@@ -25,8 +25,10 @@ SEED_WORDS = 6
 class Words:
     """The words of the texts in one Arrow column: where they stand and what they hash to."""
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, lower: bool = False):
         self.data, self.texts = text_bytes(column)
+        if lower:
+            self.data = self.data + 32 * ((self.data >= 65) & (self.data <= 90)).astype(np.uint8)
         inside = ~((self.data == 32) | ((self.data >= 9) & (self.data <= 13)))
         first = np.zeros(len(self.data) + 1, bool)
         first[self.texts] = True
