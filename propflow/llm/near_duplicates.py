@@ -30,12 +30,15 @@ BANDS, ROWS = 25, 5
 MISS = 1e-4
 #: Hubs that a node is checked against before the rest of its bands, best signatures first.
 HUBS_CHECKED = 3
+#: Signature values of nodes that hubs leave apart: they are compared with many others, and more
+#: values rule out more pairs before any text is read.
+FINE = 1000
 #: Members of one band compared at once.
 BLOCK = 512
 
 _STREAM = np.random.Generator(np.random.PCG64(23))
-_FLIP = _STREAM.integers(0, 1 << 64, BANDS * ROWS, np.uint64)
-_SPREAD = _STREAM.integers(0, 1 << 64, BANDS * ROWS, np.uint64) | np.uint64(1)
+_FLIP = _STREAM.integers(0, 1 << 64, FINE, np.uint64)
+_SPREAD = _STREAM.integers(0, 1 << 64, FINE, np.uint64) | np.uint64(1)
 
 
 def shingle_sets(column: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,27 +56,27 @@ def shingle_sets(column: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndar
     return text[one], hashes[one]
 
 
-def signatures(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """For each text that has shingles, 16 bits of the smallest of each of 125 hashes."""
+def signatures(text: np.ndarray, hashes: np.ndarray, values: int = BANDS * ROWS) -> np.ndarray:
+    """For each text that has shingles, 16 bits of the smallest of each of so many hashes."""
     first = np.flatnonzero(np.diff(text, prepend=-1))
     if not len(first):
-        return np.zeros((0, BANDS * ROWS), np.uint16)
+        return np.zeros((0, values), np.uint16)
     return np.stack([(np.minimum.reduceat((hashes ^ f) * s, first) >> np.uint64(24)).astype(np.uint16)
-                     for f, s in zip(_FLIP, _SPREAD)], 1)
+                     for f, s in zip(_FLIP[:values], _SPREAD)], 1)
 
 
-def least_matches(similarity: float, miss: float = MISS) -> dict[int, int]:
+def least_matches(similarity: float, values: int = BANDS * ROWS, miss: float = MISS) -> dict[int, int]:
     """After each batch of signature values, the fewest matches that keep a pair.
 
     With a uniform prior, the posterior chance of a similarity of at least ``similarity`` after m
     matches in n values is the chance of at most m successes in n + 1 trials at that rate.
     """
     bounds = {}
-    for n in range(ROWS * 5, BANDS * ROWS + 1, ROWS * 5):
+    for n in (n for n in (25, 50, 75, 100, 125, 250, 500, 1000) if n <= values):
         total, m = 0.0, -1
         while total < miss:
             m += 1
-            total += math.comb(n + 1, m) * similarity ** m * (1 - similarity) ** (n + 1 - m)
+            total += math.exp(math.log(math.comb(n + 1, m)) + m * math.log(similarity) + (n + 1 - m) * math.log1p(-similarity))
         bounds[n] = m
     return bounds
 
@@ -89,7 +92,7 @@ def surviving(left: np.ndarray, right: np.ndarray, bounds: dict[int, int]) -> tu
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(len(column), BANDS * ROWS)
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(len(column), -1) if len(column) else np.zeros((0, 1), np.uint16)
 
 
 def _sketch(docs: DataFrame, words_each: int) -> DataFrame:
@@ -117,6 +120,18 @@ def _sketch(docs: DataFrame, words_each: int) -> DataFrame:
         run, "row long, doc_id long, n_shingles long, set_a long, set_b long, signature binary")
 
 
+def _fine_signatures(texts: DataFrame, words_each: int) -> DataFrame:
+    """Signatures of ``FINE`` values of (node, text); their first values are the short ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                signed = signatures(*shingle_sets(part.column("text"), words_each), FINE)
+                yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([x.tobytes() for x in signed], pa.binary())],
+                                                 ["node", "signature"])
+
+    return texts.select("node", "text").mapInArrow(run, "node long, signature binary")
+
+
 def _pruned(pairs: DataFrame, nodes: DataFrame, bounds: dict[int, int]) -> DataFrame:
     """Pairs (a, b) whose signatures may belong to similar sets, with their matches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,10 +154,9 @@ def _still_apart(members: DataFrame, bounds: dict[int, int]) -> DataFrame:
     and each two blocks of a bucket meet in a task, so a large bucket spreads over many.
     """
     sizes = members.groupBy("band", "bucket").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.hash("node"), F.col("blocks"))
-    dealt = members.join(sizes.select("band", "bucket", "blocks"), ["band", "bucket"]).withColumn("block", block)
+    dealt = members.join(sizes, ["band", "bucket"]).withColumn("block", block)
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         F.xxhash64("band", "bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
         (F.col("block") > F.col("other")).alias("second"), (F.col("block") == F.col("other")).alias("same"),
@@ -237,9 +251,14 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     links = cut_lineage(_confirmed(spokes, texts, words_each, percent), "links")
     tied = connected_components(links)
 
-    placed = members.join(tied, "node", "left").select(
-        "band", "bucket", "node", F.coalesce("component", "node").alias("component")).join(nodes, "node")
-    apart = cut_lineage(_still_apart(placed, bounds), "apart")
+    placed = cut_lineage(members.join(tied, "node", "left").select(
+        "band", "bucket", "node", F.coalesce("component", "node").alias("component")), "placed")
+    split = placed.groupBy("band", "bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "bucket")
+    placed = placed.join(split, ["band", "bucket"])
+    fine = _fine_signatures(texts.join(placed.select("node").distinct(), "node", "left_semi"), words_each)
+    placed = placed.join(cut_lineage(fine, "fine"), "node")
+    apart = cut_lineage(_still_apart(placed, least_matches(percent / 100, FINE)), "apart")
     links = links.union(_confirmed(apart, texts, words_each, percent))
     tied = connected_components(links)
 
