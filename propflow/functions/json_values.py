@@ -16,8 +16,14 @@ _JSON_SPACE = " \t\r\n"
 
 
 def parse(text: Column) -> Column:
-    """JSON text -> VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text -> VARIANT; NULL when the text is not exactly one valid JSON value.
+
+    Spark's parser ignores what follows the first value. Read as the first element of an
+    array that ends with a mark, a value with anything behind it loses that place."""
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = ((F.try_variant_get(marked, "$[1]", "string") == "end")
+             & F.try_variant_get(marked, "$[2]", "variant").isNull())
+    return F.when(alone, F.try_variant_get(marked, "$[0]", "variant"))
 
 
 def is_object_text(text: Column, parsed: Column) -> Column:

@@ -236,7 +236,7 @@ def price_per_area_stats(flat: DataFrame) -> DataFrame:
     """Median price per square metre of current sale listings per NFC province, NFC district
     and category."""
     keys = ["region_name", "area_name", "category"]
-    snap = serving_snapshot(flat)
+    snap = serving_snapshot(flat.drop("body"))  # or every description would be shuffled
     sale = cut_lineage(
         snap.where((F.col("type") == "sale") & (F.col("price") > 0) & (F.col("area") > 0))
         .select(nfc(F.col("region_name")).alias("region_name"),
@@ -252,21 +252,14 @@ def seller_phone(c: Column) -> Column:
     return strip_whitespace(c)
 
 
-def approx_distinct_sellers(flat: DataFrame, rsd: float = 0.01, exact_below: int = 1000
-                            ) -> DataFrame:
-    """Approximate distinct seller phones per region (HyperLogLog++).
-
-    Regions whose estimate is under ``exact_below`` are counted exactly, from the
-    rows of those regions only, so small counts are never off."""
+def approx_distinct_sellers(flat: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Approximate distinct seller phones per region, by a theta sketch of ``2 ** log_entries``
+    entries: exact up to that many phones, within about one percent beyond."""
     phones = flat.select("region", seller_phone(F.col("phone")).alias("phone")) \
         .where(F.col("phone").isNotNull())
-    approx = phones.groupBy("region").agg(F.approx_count_distinct("phone", rsd).alias("approx"))
-    small = approx.where(F.col("approx") < exact_below).select("region")
-    exact = (phones.join(small, phones.region.eqNullSafe(small.region), "left_semi")
-             .distinct().groupBy("region").agg(F.count(F.lit(1)).alias("exact")))
-    return (approx.join(exact, approx.region.eqNullSafe(exact.region), "left")
-            .select(approx.region.alias("region"),
-                    F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("n_sellers")))
+    sketch = F.theta_sketch_agg("phone", log_entries)
+    return phones.groupBy("region").agg(
+        F.theta_sketch_estimate(sketch).cast("bigint").alias("n_sellers"))
 
 
 def approx_price_quantiles(flat: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -334,13 +327,13 @@ def seller_concentration(flat: DataFrame, k: int = 10) -> DataFrame:
     """Per region, over current listings with a seller phone: listings, sellers, the share of
     listings held by the ``k`` largest sellers, and the Herfindahl-Hirschman index
     (sum of squared seller shares; 1 means one seller holds everything)."""
-    snap = serving_snapshot(flat)
+    snap = serving_snapshot(flat.drop("body"))  # or every description would be shuffled
     per_seller = (snap.select("region", seller_phone(F.col("phone")).alias("phone"))
                   .where(F.col("region").isNotNull() & F.col("phone").isNotNull())
                   .groupBy("region", "phone").agg(F.count(F.lit(1)).alias("n")))
     totals = per_seller.groupBy("region").agg(
         F.sum("n").alias("n_listings"), F.count(F.lit(1)).alias("n_sellers"),
-        (F.sum(F.col("n") * F.col("n")) / (F.sum("n") * F.sum("n"))).alias("hhi"))
+        (F.sum(F.pow("n", F.lit(2.0))) / F.pow(F.sum("n"), F.lit(2.0))).alias("hhi"))
     order = Window.partitionBy("region").orderBy(F.desc("n"), F.asc("phone"))
     top = (per_seller.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
            .groupBy("region").agg(F.sum("n").alias("n_top")))
@@ -357,12 +350,14 @@ def monthly_price_index(flat: DataFrame) -> DataFrame:
                            & F.col("list_id").isNotNull() & F.col("list_time").isNotNull())
                 .select("list_id", "list_time", "price", "area", "region_name", "area_name")
                 .distinct())
-    monthly = (versions.select(nfc(F.col("region_name")).alias("region_name"),
+    keys = ["region_name", "area_name", "month"]
+    priced = (versions.select(nfc(F.col("region_name")).alias("region_name"),
                                nfc(F.col("area_name")).alias("area_name"),
                                F.trunc(utc_date_of_millis(F.col("list_time")), "month").alias("month"),
-                               (F.col("price") / F.col("area")).alias("ppa"))
-               .groupBy("region_name", "area_name", "month")
-               .agg(F.count(F.lit(1)).alias("n_versions"), F.median("ppa").alias("median_ppa")))
+                               (F.col("price") / F.col("area")).alias("ppa")))
+    priced = cut_lineage(priced, "monthly-ppa")
+    counts = priced.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_versions"))
+    monthly = join_on_keys(counts, exact_median(priced, keys, "ppa", "median_ppa"), keys)
     order = Window.partitionBy("region_name", "area_name").orderBy("month")
     prev = F.lag("median_ppa").over(order)
     return monthly.withColumn("change", F.when(prev > 0, F.col("median_ppa") / prev - 1.0))

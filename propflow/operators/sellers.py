@@ -1,11 +1,7 @@
 """Seller identity: phones used on one account belong to one seller, transitively.
 
-Connected components of the phone--account graph by min-label propagation: each
-round, every account takes the smallest label of its phones, every phone the
-smallest label of its accounts, and then the label of its label (pointer jumping).
-Rounds are joins and aggregations keyed by phone or account; each round's labels are
-written below the checkpoint folder to cut the lineage, and the loop ends when no
-label changes (the driver sees only whether one did).
+The components of the phone--account graph come from ``operators.components``; the smallest
+phone of a component names the seller.
 """
 
 from __future__ import annotations
@@ -16,6 +12,7 @@ from pyspark.sql import types as T
 
 from propflow.functions import json_values as J
 from propflow.functions.text import strip_whitespace
+from propflow.operators.components import connected_components
 from propflow.storage import cut_lineage
 
 
@@ -34,36 +31,21 @@ def phone_account_edges(store: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_phones(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``phone, label``: the smallest phone of each phone's component.
-
-    Each round propagates the smallest label across accounts, then jumps pointers (a
-    phone takes the label of its label), so long chains of phones and accounts settle
-    in a number of rounds that grows with the logarithm of their length."""
-    edges = cut_lineage(edges, "seller-edges")
-    labels = edges.select("phone").distinct().withColumn("label", F.col("phone"))
-    for _ in range(max_rounds):
-        by_account = (edges.join(labels, "phone")
-                      .groupBy("account_id").agg(F.min("label").alias("label")))
-        spread = (edges.join(by_account, "account_id")
-                  .groupBy("phone").agg(F.min("label").alias("label")))
-        jumped = (spread.join(spread.select(F.col("phone").alias("label"),
-                                            F.col("label").alias("label_of_label")), "label", "left")
-                  .select("phone", F.least("label", F.coalesce("label_of_label", "label")).alias("label")))
-        fresh = cut_lineage(jumped, "seller-labels")
-        changed = (fresh.join(labels.withColumnRenamed("label", "old"), "phone")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = fresh
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"seller components did not settle in {max_rounds} rounds")
+def connected_phones(edges: DataFrame) -> DataFrame:
+    """``phone, label``: the smallest phone of each phone's component, however long the chain
+    of phones and accounts between them."""
+    phone = F.struct(F.lit(0).alias("kind"), F.col("phone").alias("name"))  # phones sort first
+    account = F.struct(F.lit(1).alias("kind"), F.col("account_id").cast("string").alias("name"))
+    found = connected_components(edges.select(phone.alias("phone"), account.alias("account")))
+    return (found.where("node.kind = 0")
+            .select(F.col("node.name").alias("phone"), F.col("component.name").alias("label")))
 
 
 def seller_identity_resolution(store: DataFrame) -> DataFrame:
     """Per phone: its seller key (smallest phone of its component), the component's phones
     and distinct accounts."""
-    edges = phone_account_edges(store)
-    labels = connected_phones(edges)
+    edges = cut_lineage(phone_account_edges(store), "seller-edges")
+    labels = cut_lineage(connected_phones(edges), "seller-labels")
     sizes = (edges.join(labels, "phone").groupBy("label")
              .agg(F.countDistinct("phone").alias("n_phones"),
                   F.countDistinct("account_id").alias("n_accounts")))
