@@ -92,6 +92,8 @@ class RunLengthIndex:
 
 def first_holders(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Texts are in order of age. For each distinct string: its oldest text, and a start there."""
+    if not len(ends):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     text, start, group = RunLengthIndex(data, ends, length).stream()
     oldest = np.full(group.max(initial=0) + 1, len(ends))
     np.minimum.at(oldest, group, text)
@@ -157,18 +159,23 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         def firsts(table: pa.Table) -> pa.RecordBatch:
             table = table.sort_by([("key", "ascending"), ("place", "ascending")]).combine_chunks()
             column = table.column("fragment").chunk(0) if len(table) else pa.array([], pa.binary())
-            data, ends = text_bytes(column)
-            hashes = span_hashes(BYTE_CODES[data], ends[:-1], ends[1:])
+            data, ends_all = text_bytes(column)
+            hashes = span_hashes(BYTE_CODES[data], ends_all[:-1], ends_all[1:])
             one = np.sort(np.unique(hashes, return_index=True)[1])
+            # An anchor with one fragment has only whole copies of it; others go into the index.
+            _, group, size = np.unique(table.column("seed").to_numpy()[one], return_inverse=True, return_counts=True)
+            whole, one = one[size[group] == 1], one[size[group] > 1]
             data, ends = text_bytes(column.take(pa.array(one)))
             text, start = first_holders(data, ends[1:], length)
             order = np.lexsort([start, text])
             text, start = text[order], start[order]
             head = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
-            rows = pa.array(one[text[head]])
-            place = table.column("place").take(rows).to_numpy() + start[head]
+            rows = np.concatenate([whole, one[text[head]]])
+            place = table.column("place").to_numpy()[rows]
+            place[len(whole):] += start[head]
+            runs = [np.diff(ends_all)[whole] - length + 1, np.diff(head, append=len(text))]
             return pa.RecordBatch.from_arrays(
-                [table.column("key").take(rows).combine_chunks(), pa.array(place), pa.array(np.diff(head, append=len(text)))], names)
+                [pa.array(table.column("key").to_numpy()[rows]), pa.array(place), pa.array(np.concatenate(runs))], names)
 
         waiting: list[pa.RecordBatch] = []
         for batch in batches:

@@ -146,7 +146,6 @@ def score_quality(measured: DataFrame) -> DataFrame:
     Columns of the input with the names of added ones are replaced.
     """
     votes = rule_votes()
-    measured = cut_lineage(measured, "measures")  # read twice: to fit the model and to apply it
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     voted = measured.withColumns({"base_failed": failed, "votes_": F.array(*votes.values())})
     counted = voted.groupBy("votes_").count().collect()  # at most 3 ** rules rows
@@ -162,12 +161,14 @@ def score_quality(measured: DataFrame) -> DataFrame:
 def keep_good_texts(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is probably good, with their columns as they are."""
     packed = docs.select(F.struct("*").alias("row_"), "text")
+    # Texts are measured twice, which costs less than a second copy of them on disk.
     return score_quality(text_measures(packed).drop("text")).where("kept").select("row_.*")
 
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures, base rules and the verdict of weakly supervised rules for every document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return score_quality(text_measures(docs).drop("text")).select(
+    measured = cut_lineage(text_measures(docs).drop("text"), "measures")  # fitted and then applied
+    return score_quality(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "quality")
