@@ -23,7 +23,7 @@ from propflow.llm.arrow_text import slices
 from propflow.llm.repeated_passages import Words
 from propflow.llm.winnowing import mix, span_hashes
 from propflow.operators.components import connected_components
-from propflow.storage import cut_lineage
+from propflow.storage import Workspace
 
 #: A pair at similarity 0.8 misses all 25 bands of 5 values once in 20,000 times.
 BANDS, ROWS = 25, 5
@@ -223,14 +223,15 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     Returns the input rows, written once and numbered in ``row``, and per such number: doc_id,
     n_shingles, component_id (smallest doc_id of the group) and kept (one row of each group).
     """
-    rows = cut_lineage(docs.select(F.struct("*").alias("input"), "doc_id", "text",
-                                   F.monotonically_increasing_id().alias("row")), "rows")
-    sketches = cut_lineage(_sketch(rows, words_each), "sketches")
+    work = Workspace(docs.sparkSession, "near-duplicates")
+    rows = work.write(docs.select(F.struct("*").alias("input"), F.monotonically_increasing_id().alias("row")), "rows")
+    rows = rows.select("input", "input.doc_id", "input.text", "row")
+    sketches = work.write(_sketch(rows, words_each), "sketches")
     identity = ["set_a", "set_b", "n_shingles"]
     full = sketches.where("n_shingles > 0")
     classes = full.groupBy(identity).agg(F.min("row").alias("node"))
-    nodes = cut_lineage(full.join(classes.select("node"), F.col("row") == F.col("node"), "left_semi")
-                        .select(F.col("row").alias("node"), "signature"), "nodes")
+    nodes = work.write(full.join(classes.select("node"), F.col("row") == F.col("node"), "left_semi")
+                       .select(F.col("row").alias("node"), "signature"), "nodes")
 
     bounds = least_matches(percent / 100)
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
@@ -239,32 +240,34 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     hubs = banded.groupBy("band", "bucket").agg(
         F.min("node").alias("low"), F.max("node").alias("high"),
         F.min_by("node", F.xxhash64("node")).alias("any")).where("low < high")
-    members = cut_lineage(banded.join(hubs, ["band", "bucket"]), "members")
+    members = work.write(banded.join(hubs, ["band", "bucket"]), "members")
     shared = members.select("node").distinct()
-    texts = cut_lineage(rows.select(F.col("row").alias("node"), "text").join(shared, "node", "left_semi"), "texts")
+    texts = work.write(rows.select(F.col("row").alias("node"), "text").join(shared, "node", "left_semi"), "texts")
 
     spokes = members.select("node", F.explode(F.array_distinct(F.array("low", "high", "any"))).alias("hub")).where("node != hub")
     spokes = spokes.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
     ranked = _pruned(spokes, nodes, bounds).groupBy("a").agg(
         F.slice(F.sort_array(F.collect_list(F.struct("matches", "b")), asc=False), 1, HUBS_CHECKED).alias("best"))
     spokes = ranked.select("a", F.explode("best.b").alias("b"))
-    links = cut_lineage(_confirmed(spokes, texts, words_each, percent), "links")
+    links = work.write(_confirmed(spokes, texts, words_each, percent), "links")
     tied = connected_components(links)
 
-    placed = cut_lineage(members.join(tied, "node", "left").select(
+    placed = work.write(members.join(tied, "node", "left").select(
         "band", "bucket", "node", F.coalesce("component", "node").alias("component")), "placed")
     split = placed.groupBy("band", "bucket").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "bucket")
     placed = placed.join(split, ["band", "bucket"])
     fine = _fine_signatures(texts.join(placed.select("node").distinct(), "node", "left_semi"), words_each)
-    placed = placed.join(cut_lineage(fine, "fine"), "node")
-    apart = cut_lineage(_still_apart(placed, least_matches(percent / 100, FINE)), "apart")
+    placed = placed.join(work.write(fine, "fine"), "node")
+    apart = work.write(_still_apart(placed, least_matches(percent / 100, FINE)), "apart")
+    work.drop("fine")
     links = links.union(_confirmed(apart, texts, words_each, percent))
     tied = connected_components(links)
 
     grouped = full.join(classes, identity).join(tied, "node", "left").select(
         "row", "doc_id", F.coalesce("component", "node").alias("group"))
-    grouped = cut_lineage(grouped, "groups")
+    grouped = work.write(grouped, "groups")
+    work.drop("nodes", "members", "texts", "links", "placed", "apart")
     first = grouped.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     placed = grouped.join(first, "group").select("row", F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("kept_row"))
     alone = F.col("kept_row").isNull()
