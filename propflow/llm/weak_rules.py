@@ -161,8 +161,10 @@ def score_quality(measured: DataFrame) -> DataFrame:
 def keep_good_texts(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is probably good, with their columns as they are."""
     packed = docs.select(F.struct("*").alias("row_"), "text")
-    # Texts are measured twice, which costs less than a second copy of them on disk.
-    return score_quality(text_measures(packed).drop("text")).where("kept").select("row_.*")
+    # Texts are measured twice, which costs less than a second copy of them on disk. The filter reads
+    # a row number, so Spark cannot move it below the measures and compute them anew for each use.
+    measured = text_measures(packed).drop("text").withColumn("number_", F.monotonically_increasing_id())
+    return score_quality(measured).where(F.col("kept") & (F.col("number_") >= 0)).select("row_.*")
 
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
