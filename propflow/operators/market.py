@@ -236,7 +236,7 @@ def price_per_area_stats(flat: DataFrame) -> DataFrame:
     """Median price per square metre of current sale listings per NFC province, NFC district
     and category."""
     keys = ["region_name", "area_name", "category"]
-    snap = serving_snapshot(flat)
+    snap = serving_snapshot(flat.drop("body"))  # the longest column is not needed
     sale = cut_lineage(
         snap.where((F.col("type") == "sale") & (F.col("price") > 0) & (F.col("area") > 0))
         .select(nfc(F.col("region_name")).alias("region_name"),
@@ -327,7 +327,7 @@ def seller_concentration(flat: DataFrame, k: int = 10) -> DataFrame:
     """Per region, over current listings with a seller phone: listings, sellers, the share of
     listings held by the ``k`` largest sellers, and the Herfindahl-Hirschman index
     (sum of squared seller shares; 1 means one seller holds everything)."""
-    snap = serving_snapshot(flat)
+    snap = serving_snapshot(flat.drop("body"))  # the longest column is not needed
     per_seller = (snap.select("region", seller_phone(F.col("phone")).alias("phone"))
                   .where(F.col("region").isNotNull() & F.col("phone").isNotNull())
                   .groupBy("region", "phone").agg(F.count(F.lit(1)).alias("n")))

@@ -37,7 +37,7 @@ def _group_medians(train: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 def price_model(flat: DataFrame, split_ms: int = SPLIT_MS) -> DataFrame:
     """``list_id, price, predicted_price`` for current listings posted at or after
     ``split_ms``, from a model fitted on those posted before."""
-    snap = (serving_snapshot(flat)
+    snap = (serving_snapshot(flat.drop("body"))
             .where((F.col("price") > 0) & F.col("type").isNotNull()
                    & F.col("category").isNotNull() & F.col("region").isNotNull()
                    & F.col("list_time").isNotNull())
@@ -73,7 +73,7 @@ def price_model(flat: DataFrame, split_ms: int = SPLIT_MS) -> DataFrame:
 def company_ad_classifier(flat: DataFrame, split_ms: int = SPLIT_MS) -> DataFrame:
     """``list_id, label, p_company`` for current listings posted at or after ``split_ms``,
     scored by a model fitted on those posted before."""
-    snap = (serving_snapshot(flat)
+    snap = (serving_snapshot(flat.drop("body"))
             .where(F.col("company_ad").isNotNull() & F.col("list_time").isNotNull())
             .withColumn("phone_key", strip_whitespace(F.col("phone")))
             .withColumn("text", F.lower(nfc(F.concat_ws(" ", F.col("account_name"),

@@ -54,7 +54,7 @@ def subject_terms(subject):
 
 def top_subject_terms(flat: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` title terms used by most current listings, per category."""
-    snap = serving_snapshot(flat, NEWEST_THEN_PRICE).where(F.col("category").isNotNull())
+    snap = serving_snapshot(flat.drop("body"), NEWEST_THEN_PRICE).where(F.col("category").isNotNull())
     counts = (snap.select("category", F.explode(subject_terms(F.col("subject"))).alias("term"))
               .groupBy("category", "term").agg(F.count(F.lit(1)).alias("n")))
     order = Window.partitionBy("category").orderBy(F.desc("n"), F.asc("term"))
@@ -64,7 +64,7 @@ def top_subject_terms(flat: DataFrame, k: int = 20) -> DataFrame:
 
 def duplicate_listings(flat: DataFrame) -> DataFrame:
     """Groups of two or more current listings with the same phone and normalised title."""
-    snap = serving_snapshot(flat, NEWEST_THEN_PRICE)
+    snap = serving_snapshot(flat.drop("body"), NEWEST_THEN_PRICE)
     keyed = (snap.select(strip_whitespace(F.col("phone")).alias("phone"),
                          title_key(F.col("subject")).alias("title"), "list_id")
              .where(F.col("phone").isNotNull() & F.col("title").isNotNull()))

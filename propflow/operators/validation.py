@@ -87,9 +87,11 @@ LATE_ROW_COUNTS_SQL = (
     "files AS (SELECT file_name, min(file_time) AS ft, max(lt) AS mx FROM rows GROUP BY file_name), "
     "marks AS (SELECT file_name, max(mx) OVER (ORDER BY ft, file_name ROWS BETWEEN UNBOUNDED "
     "PRECEDING AND 1 PRECEDING) - 86400000 AS wm FROM files) "
-    "SELECT r.file_name, count(*) AS n_rows, count(*) FILTER (WHERE lt IS NULL) AS n_no_time, "
-    "count(*) FILTER (WHERE lt < wm) AS n_late FROM rows r JOIN marks USING (file_name) "
-    "GROUP BY r.file_name")
+    "SELECT f.file_name, count(r.file_name) AS n_rows, "
+    "count(*) FILTER (WHERE r.file_name IS NOT NULL AND lt IS NULL) AS n_no_time, "
+    "count(*) FILTER (WHERE lt < wm) AS n_late FROM (SELECT DISTINCT file_name FROM landing_lines) f "
+    "LEFT JOIN rows r ON r.file_name = f.file_name LEFT JOIN marks m ON m.file_name = f.file_name "
+    "GROUP BY f.file_name")
 
 
 def _object(value: Column) -> Column:
@@ -190,11 +192,13 @@ def file_watermarks(rows: DataFrame, delay_ms: int = 86_400_000) -> DataFrame:
 
 def late_row_counts(lines: DataFrame, delay_ms: int = 86_400_000) -> DataFrame:
     """Per landing file: parsed rows, rows without a posting time, and rows behind the
-    watermark (event time below the file's watermark)."""
+    watermark (event time below the file's watermark). A file of blank lines has no rows."""
     rows = typed_envelope(lines, keep=["file_name", "file_time"])
     marks = file_watermarks(rows, delay_ms).select("file_name", "watermark")
-    return (rows.join(marks, "file_name")
-            .groupBy("file_name")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_if(F.col("list_time").isNull()).cast("bigint").alias("n_no_time"),
-                 F.count_if(F.col("list_time") < F.col("watermark")).cast("bigint").alias("n_late")))
+    per_file = (rows.join(marks, "file_name")
+                .groupBy("file_name")
+                .agg(F.count(F.lit(1)).alias("n_rows"),
+                     F.count_if(F.col("list_time").isNull()).cast("bigint").alias("n_no_time"),
+                     F.count_if(F.col("list_time") < F.col("watermark")).cast("bigint").alias("n_late")))
+    return lines.select("file_name").distinct().join(per_file, "file_name", "left").na.fill(
+        0, ["n_rows", "n_no_time", "n_late"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,6 +122,18 @@ class FetchRunResult:
     totals: DataFrame            # registered, stored and pending counts
 
 
+def _newest_appends(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest document per id that fetch runs appended below ``path``; None before the first."""
+    try:
+        appends = spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in (err.getCondition() or ""):
+            return None
+        raise
+    return appends.groupBy("id").agg(F.max_by("payload", "snapshot").alias("payload")).withColumn(
+        "from_fetch", F.lit(True))
+
+
 def run_detail_fetch(spark: SparkSession, registry: DataFrame, store: DataFrame,
                      pages: DataFrame, responses: DataFrame, out_root: str) -> FetchRunResult:
     """One fetch run over a response log.
@@ -130,8 +143,12 @@ def run_detail_fetch(spark: SparkSession, registry: DataFrame, store: DataFrame,
     snapshot; empty and error ids stay pending for the next run.
     """
     appended_path = f"{out_root}/store_appends"
-    C.new_documents(store, responses).write.mode("append").parquet(appended_path)
-    appended = spark.read.parquet(appended_path)
+    new = C.new_documents(store, responses).select("id", "payload", "from_fetch")
+    before = _newest_appends(spark, appended_path)
+    if before is not None:  # an earlier run's documents are appended again only if they changed
+        new = new.join(before.select("id", "payload"), ["id", "payload"], "left_anti")
+    new.write.parquet(f"{appended_path}/{_snapshot_name()}")
+    appended = _newest_appends(spark, appended_path)
     after = (store.select("id", "payload")
              .join(appended.select("id"), "id", "left_anti")
              .withColumn("from_fetch", F.lit(False))

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PAGE_SCHEMA = ("fetch_id BIGINT, run_id INT, region_v2 INT, cg INT, page INT, page_size INT, "
                "url STRING, fetched_at TIMESTAMP, status INT, error STRING, payload STRING")
@@ -33,11 +34,13 @@ def page_scan(spark: SparkSession, first: int, last: int,
                     status, error, payload = get(url)
                 except Exception as err:  # a transport failure is a response row
                     status, error, payload = None, str(err), None
-                rows.append({"fetch_id": int(page), "run_id": run_id, "region_v2": region_v2,
+                rows.append({"fetch_id": None, "run_id": run_id, "region_v2": region_v2,
                              "cg": cg, "page": int(page), "page_size": page_size, "url": url,
                              "fetched_at": pd.Timestamp.now(tz="UTC"), "status": status,
                              "error": error, "payload": payload})
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
 
     pages = spark.range(first, last, numPartitions=partitions)
-    return pages.mapInPandas(fetch_pages, PAGE_SCHEMA)
+    # Scans of other runs, regions or times may share a log, so the page number is no id.
+    fetch_id = F.xxhash64("run_id", "url", "page", "fetched_at")
+    return pages.mapInPandas(fetch_pages, PAGE_SCHEMA).withColumn("fetch_id", fetch_id)

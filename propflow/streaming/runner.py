@@ -19,18 +19,20 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWr
     return writer.trigger(**trigger) if trigger else writer
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
-    """Wait until the query has processed everything available, then stop it.
+def run_to_end(query: StreamingQuery, trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
+    """Wait for the end of a query that was started with ``trigger``.
 
-    Bounded (``availableNow``) queries end by themselves; others are drained with
-    ``processAllAvailable`` and stopped. Failures are raised; Ctrl-C stops the query.
+    With ``availableNow`` (or ``once``) that is when it has processed everything available. With
+    any other trigger it keeps watching for new files until it is interrupted or stopped from
+    another thread. Failures are raised; Ctrl-C stops the query.
     """
+    bounded = bool(trigger) and bool({"availableNow", "once"} & set(trigger))
     try:
         if query.isActive:
-            if timeout_s is None:
+            if bounded:
                 query.processAllAvailable()
             else:
-                query.awaitTermination(timeout_s)
+                query.awaitTermination()
         error = query.exception()
         if error is not None:
             raise error

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from propflow.plans.crawl import run_detail_fetch
 from propflow.plans import crawl
 from tests.brute import load_json, read_rows
 
@@ -295,3 +296,12 @@ def test_discovery_with_missing_registry(spark, data_root, scratch):
     rows = result.registry.collect()
     assert rows and all(r.is_new for r in rows)
     assert result.snapshot_path.startswith(os.path.join(scratch, "out", "registry", "snapshot="))
+
+
+def test_second_fetch_run_appends_only_changes(spark, sf, scratch):
+    tables = [spark.read.parquet(f"{sf}/{n}.parquet") for n in ("id_registry", "raw_store", "page_responses", "detail_responses")]
+    first = run_detail_fetch(spark, *tables, scratch).store
+    rows = first.count()
+    second = run_detail_fetch(spark, *tables, scratch)
+    assert second.store.count() == second.store.select("id").distinct().count() == rows
+    assert spark.read.parquet(second.appended_path).groupBy("id").count().where("count > 1").isEmpty()

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import json
 import os
+import threading
+import time
 from collections import defaultdict
 
 import pytest
@@ -97,7 +99,7 @@ def test_stream_to_parquet_and_restart(spark, scratch):
 
 
 def test_console_and_id_preview(spark, landing, scratch):
-    J.console_demo(spark, landing, os.path.join(scratch, "c1"), keep=os.path.join(scratch, "shown"),
+    J.console_demo(spark, landing, os.path.join(scratch, "c1"), watch=False, keep=os.path.join(scratch, "shown"),
                    trigger={"availableNow": True})
     shown = spark.read.parquet(os.path.join(scratch, "shown")).drop("batch_id")
     assert shown.count() == sum(not blank(line) for _, _, line in all_lines())
@@ -215,3 +217,49 @@ def test_topic_ingest_resumes_without_repeats(spark, scratch):
                  for r in spark.read.parquet(os.path.join(scratch, "raw")).collect())
     assert got == [(0, 0, "1", '{"id": "1"}'), (0, 1, "1", '{"id": "1"}'),
                    (1, 0, None, "x�y"), (1, 1, "2", None)]
+
+
+def _envelope(list_id, list_time):
+    # made up for the test
+    return json.dumps({"id": str(list_id), "data": {"ad": {"list_id": list_id, "list_time": list_time}}})
+
+
+def test_late_rows_of_later_files_are_dropped_and_counted(spark, scratch):
+    folder, sink = os.path.join(scratch, "landing"), os.path.join(scratch, "dedup")
+    t = 20_000 * DAY
+    write_files(folder, [
+        ("a.json", 1000, [_envelope(1, t)]),
+        ("b.json", 2000, [_envelope(2, t + DAY), _envelope(1, t)]),
+        ("c.json", 3000, [_envelope(3, t), _envelope(4, t - 1), _envelope(2, t + DAY)]),
+        ("d.json", 4000, [_envelope(5, t), _envelope(6, t - 5), _envelope(7, t + 3 * DAY)])])
+    J.dedup_stream(spark, folder, sink, os.path.join(scratch, "ck"))
+    assert sorted(r.list_id for r in J.dedup_result(spark, sink).collect()) == [1, 2, 3, 5, 7]
+    assert spark.read.parquet(os.path.join(sink, "ledger")).agg({"n_late": "sum"}).first()[0] == 2
+
+
+def test_timed_stream_takes_in_later_files_until_stopped(spark, scratch):
+    folder, sink = os.path.join(scratch, "landing"), os.path.join(scratch, "sink")
+    write_files(folder, FILES[:1])
+    ended = []
+    job = threading.Thread(target=lambda: ended.append(J.stream_to_parquet(
+        spark, folder, sink, os.path.join(scratch, "ck"), trigger={"processingTime": "200 milliseconds"})))
+    job.start()
+
+    def wait_for_batches(n):
+        end = time.time() + 60
+        while time.time() < end:
+            if any((q.lastProgress or {"batchId": -1})["batchId"] >= n - 1 for q in spark.streams.active):
+                return
+            time.sleep(0.1)
+        raise AssertionError("the stream did not take in the file")
+
+    wait_for_batches(1)
+    write_files(folder, FILES[1:2])
+    wait_for_batches(2)
+    assert job.is_alive()
+    for query in spark.streams.active:
+        query.processAllAvailable()
+        query.stop()
+    job.join(30)
+    assert ended and ended[0].exception() is None
+    assert spark.read.parquet(sink).count() == sum(not blank(x) for _, _, lines in FILES[:2] for x in lines)

@@ -28,6 +28,8 @@ def fake_details(url):
         return 404, "404 Client Error: Not Found for url: " + url, None
     if list_id % 10 == 7:
         return 200, None, "null"
+    if list_id % 10 == 8:
+        raise ConnectionError("Connection reset by peer")
     if list_id % 10 == 9:
         return 500, "500 Server Error for url: " + url, None
     return 200, None, json.dumps({"ad": {"list_id": list_id}})
@@ -45,7 +47,7 @@ def test_page_scan_turns_failures_into_rows(spark):
 
 
 def test_http_transport_outcomes(spark):
-    ids = spark.createDataFrame([(x,) for x in (11, 14, 17, 19, 4049)], "list_id BIGINT")
+    ids = spark.createDataFrame([(x,) for x in (11, 14, 17, 18, 19, 4049)], "list_id BIGINT")
     responses = http_transport(fake_details, "https://details.test/ad/{id}")(ids)
     got = {r.list_id: r.outcome for r in with_outcome(responses).collect()}
-    assert got == {11: "ok", 14: "gone", 17: "empty", 19: "error", 4049: "error"}
+    assert got == {11: "ok", 14: "gone", 17: "empty", 18: "error", 19: "error", 4049: "error"}
