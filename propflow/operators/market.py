@@ -118,8 +118,9 @@ FROM regions GROUP BY 1, 2
 """
 
 
+# Of rows that tie on posting time and ad id any one may stand; the report does not read descriptions to choose.
 PRICE_PER_AREA_STATS_SQL = """
-WITH snap AS (""" + SERVING_SNAPSHOT_SQL + """)
+WITH snap AS (""" + SERVING_SNAPSHOT_SQL.replace("body DESC NULLS LAST, ", "") + """)
 SELECT nfc_normalize(region_name) AS region_name, nfc_normalize(area_name) AS area_name, category,
        count(*) AS n_listings, median(price / area) AS median_ppa
 FROM snap WHERE type = 'sale' AND price > 0 AND area > 0
