@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from propflow.llm.arrow_text import slices
 from propflow.llm.repeated_passages import Words
-from propflow.llm.winnowing import mix, span_hashes
+from propflow.llm.winnowing import contained, mix, span_hashes
 from propflow.operators.components import connected_components
 from propflow.storage import Workspace
 
@@ -203,7 +203,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int
             for part in slices(batch, "left"):
                 (ta, ha), (tb, hb) = (shingle_sets(part.column(c), words_each) for c in ("left", "right"))
                 tagged = [mix(h + mix(t.astype(np.uint64))) for t, h in ((ta, ha), (tb, hb))]
-                common = np.bincount(ta[np.isin(*tagged)], minlength=len(part))
+                common = np.bincount(ta[contained(*tagged)], minlength=len(part))
                 union = np.bincount(ta, minlength=len(part)) + np.bincount(tb, minlength=len(part)) - common
                 rows = pa.array(np.flatnonzero(100 * common >= percent * union))
                 yield pa.RecordBatch.from_arrays([part.column(c).take(rows) for c in ("a", "b")], ["a", "b"])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propflow.llm.arrow_text import slices, text_bytes
-from propflow.llm.winnowing import BYTE_CODES, anchors, gram_hashes, mix, span_hashes
+from propflow.llm.winnowing import BYTE_CODES, anchors, contained, mix, span_hashes
 
 LAST_ID = (1 << 63) - 1
 SEED_WORDS = 6
@@ -60,7 +60,18 @@ def among(text: np.ndarray, value: np.ndarray, column: pa.Array) -> np.ndarray:
     lists = column.fill_null([])
     row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
     tagged = lambda v, r: mix(v.astype(np.int64).view(np.uint64) ^ mix(r.astype(np.uint64)))
-    return np.isin(tagged(value, text), tagged(lists.flatten().to_numpy(zero_copy_only=False), row))
+    return contained(tagged(value, text), tagged(lists.flatten().to_numpy(zero_copy_only=False), row))
+
+
+def recurring(text: np.ndarray, anchor: np.ndarray, alone: pa.Array) -> np.ndarray:
+    """Whether each start's anchor is missing in its text's list of anchors that occur once.
+
+    Neighbouring starts mostly have one anchor, which is looked up once for all of them.
+    """
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
+    head = np.flatnonzero(new)
+    return np.repeat(~among(text[head], anchor[head].view(np.int64), alone), np.diff(head, append=len(text)))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -82,7 +93,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
             for part in slices(batch, "text"):
                 words = Words(part.column("text"))
                 at = anchors(words.codes, words.ends, seed, window)[2]
-                found = gram_hashes(words.codes, seed)[at] if len(at) else np.zeros(0, np.uint64)
+                found = span_hashes(words.codes, at, at + seed)
                 rows = pa.array(words.text[at])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.view(np.int64)), part.column("key").take(rows)], ["seed", "key"])
@@ -90,8 +101,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     def candidates(part: pa.RecordBatch) -> tuple[Words, np.ndarray]:
         words = Words(part.column("text"))
         starts, anchor, _ = anchors(words.codes, words.ends, seed, window)
-        alone = among(words.text[starts], anchor.view(np.int64), part.column("alone"))
-        return words, starts[~alone]
+        return words, starts[recurring(words.text[starts], anchor, part.column("alone"))]
 
     def places(part: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarray:
         """Starts in their texts, behind the number that tells texts with one id apart."""

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propflow.llm.arrow_text import slices, text_bytes
-from propflow.llm.repeated_passages import LAST_ID, among
-from propflow.llm.winnowing import BYTE_CODES, anchors, gram_hashes, mix, span_hashes
+from propflow.llm.repeated_passages import LAST_ID, recurring
+from propflow.llm.winnowing import BYTE_CODES, anchors, contained, mix, span_hashes
+from propflow.storage import cut_lineage
 
 SEED_BYTES = 16
 #: Fragments indexed together, in bytes; all fragments of one anchor stay together.
@@ -125,13 +126,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _, _, text, codes, _, _, at in parts(batches):
-            found = gram_hashes(codes, seed)[at] if len(at) else np.zeros(0, np.uint64)
+            found = span_hashes(codes, at, at + seed)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.maximum(found, 1).view(np.int64)), part.column("key").take(pa.array(text[at]))], ["seed", "key"])
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, texts, text, codes, starts, anchor, _ in parts(batches):
-            shared = ~among(text[starts], anchor.view(np.int64), part.column("alone"))
+            shared = recurring(text[starts], anchor, part.column("alone"))
             starts, anchor = starts[shared], anchor[shared]
             # neighbouring strings with one anchor travel as one fragment
             head = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(anchor, prepend=anchor[:1] + 1) != 0))
@@ -192,18 +193,26 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, texts, text, codes, starts, anchor, _ in parts(batches):
-            starts = starts[~among(text[starts], anchor.view(np.int64), part.column("alone"))]
-            own = mix(span_hashes(codes, starts, starts + length) + text[starts].astype(np.uint64))
+            starts = starts[recurring(text[starts], anchor, part.column("alone"))]
             lists = part.column("firsts").fill_null([])
             row = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
             place = lists.flatten().field("place").to_numpy()
             size = lists.flatten().field("n").to_numpy()
             mine = (place >> 36) == part.column("tie").to_numpy()[row]
-            row, place, size = row[mine], place[mine] & ((1 << 36) - 1), size[mine]
-            within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-            begin = np.repeat(texts[row] + place, size) + within
-            first = mix(span_hashes(codes, begin, begin + length) + np.repeat(row, size).astype(np.uint64))
-            gone = starts[~np.isin(own, first)]
+            begin, size = texts[row[mine]] + (place[mine] & ((1 << 36) - 1)), size[mine]
+            steps = np.zeros(len(data) + 1, np.int32)
+            np.add.at(steps, begin, 1)
+            np.add.at(steps, begin + size, -1)
+            first = np.cumsum(steps) > 0
+            # a text may repeat a string that it holds first; such starts stay as well
+            others = starts[~first[starts]]
+            has_first, has_other = np.zeros((2, len(part)), bool)
+            has_first[row[mine]], has_other[text[others]] = True, True
+            others, held = others[has_first[text[others]]], np.flatnonzero(first)
+            held = held[has_other[text[held]]]
+            own = lambda at: mix(span_hashes(codes, at, at + length) + text[at].astype(np.uint64))
+            first[others[contained(own(others), own(held))]] = True
+            gone = starts[~first[starts]]
             steps = np.zeros(len(data) + 1, np.int32)
             steps[gone] += 1
             steps[gone + length] -= 1
@@ -219,12 +228,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
 
     once = (keyed.mapInArrow(seeds, "seed long, key long").groupBy("seed")
             .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key")).where("n = 1"))
-    alone = once.groupBy("key").agg(F.collect_list("seed").alias("alone"))
+    # Written, so that the shuffles of one step are gone from disk when the next begins.
+    alone = cut_lineage(once.groupBy("key").agg(F.collect_list("seed").alias("alone")), "lone-anchors")
     seeded = keyed.join(alone, "key", "left").select("key", "tie", "doc_id", "text", "alone")
     met = (seeded.mapInArrow(fragments, "seed long, key long, place long, fragment binary")
            .repartition("seed").sortWithinPartitions("seed"))
-    firsts = met.mapInArrow(index, "key long, place long, n long").groupBy("key").agg(
-        F.collect_list(F.struct("place", "n")).alias("firsts"))
+    firsts = cut_lineage(met.mapInArrow(index, "key long, place long, n long").groupBy("key").agg(
+        F.collect_list(F.struct("place", "n")).alias("firsts")), "first-holders")
     return seeded.join(firsts, "key", "left").select("doc_id", "text", "tie", "alone", "firsts").mapInArrow(
         removal, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

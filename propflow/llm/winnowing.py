@@ -18,9 +18,20 @@ BYTE_CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 64, 256, n
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers over the whole number (one to one)."""
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
+    h = h ^ (h >> np.uint64(30))
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(27)
+    h *= np.uint64(0x94D049BB133111EB)
+    h ^= h >> np.uint64(31)
+    return h
+
+
+def contained(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
+    """Whether each value stands in ``pool``."""
+    if not len(pool):
+        return np.zeros(len(values), bool)
+    pool = np.sort(pool)
+    return pool[np.minimum(np.searchsorted(pool, values), len(pool) - 1)] == values
 
 
 @functools.lru_cache(maxsize=1)
@@ -29,17 +40,26 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
                  for m in (_MULTIPLIER, _INVERSE))
 
 
+def _sums(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running totals of the weighted codes, and what undoes the weight at each start."""
+    # One size of tables serves all but very long sequences, so they are seldom made anew.
+    up, down = _powers(1 << max(21, (len(codes) + 1).bit_length()))
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * up[:len(codes)], out=total[1:])
+    return total, down
+
+
 def span_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of ``codes[start:end]`` for each pair; equal contents get equal hashes."""
-    up, down = _powers(1 << max(10, (len(codes) + 1).bit_length()))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * up[:len(codes)])])
+    total, down = _sums(codes)
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 
 def gram_hashes(codes: np.ndarray, gram: int) -> np.ndarray:
     """A hash of each run of ``gram`` codes, as many as fit."""
-    start = np.arange(max(0, len(codes) - gram + 1))
-    return span_hashes(codes, start, start + gram)
+    total, down = _sums(codes)
+    n = max(0, len(codes) - gram + 1)
+    return mix((total[gram:gram + n] - total[:n]) * down[:n] + np.uint64(gram))
 
 
 def sliding(values: np.ndarray, window: int, pick=np.minimum) -> np.ndarray:
