@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propflow.storage import cut_lineage
+from propflow.llm.row_numbers import numbered, without
+from propflow.storage import Workspace
 
 BLOCK_CHARACTERS = 4096
 
@@ -21,29 +22,30 @@ def one_space(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def _named(values: DataFrame) -> DataFrame:
+def _named(values: DataFrame, work: Workspace, table: str) -> DataFrame:
     """Distinct rows in sorted order with an integer ``name`` each, written once so that the
     names stay as they are if an executor is lost."""
     ordered = values.distinct().orderBy(*values.columns)
-    return cut_lineage(ordered.withColumn("name", F.monotonically_increasing_id()), "names")
+    return work.write(ordered.withColumn("name", F.monotonically_increasing_id()), table)
 
 
-def name_texts(texts: DataFrame) -> DataFrame:
+def name_texts(texts: DataFrame, work: Workspace) -> DataFrame:
     """Give each row of (row, text) a ``level`` and ``name`` that it shares with equal texts only."""
     blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_CHARACTERS}}}"), F.lit(0))
     pieces = texts.select("row", F.posexplode_outer(blocks).alias("at", "block"))
-    pieces = pieces.select("row", F.coalesce("at", F.lit(0)).alias("at"),
-                           F.coalesce("block", F.lit("")).alias("block"))
-    pieces = cut_lineage(pieces, "blocks")
-    current = pieces.join(_named(pieces.select("block")), "block").select("row", "at", "name")
+    pieces = work.write(pieces.select("row", F.coalesce("at", F.lit(0)).alias("at"),
+                                      F.coalesce("block", F.lit("")).alias("block")), "blocks")
+    names = _named(pieces.select("block"), work, "block-names")
+    current = work.write(pieces.join(names, "block").select("row", "at", "name"), "names-0")
+    work.drop("blocks", "block-names")
     level, done = 0, []
     while True:
         # neighbours side by side; a text's last name may have none
         even = F.col("at") % 2 == 0
-        pairs = cut_lineage(current.groupBy("row", F.floor(F.col("at") / 2).alias("at")).agg(
+        pairs = work.write(current.groupBy("row", F.floor(F.col("at") / 2).alias("at")).agg(
             F.max(F.when(even, F.col("name"))).alias("left"),
             F.coalesce(F.max(F.when(~even, F.col("name"))), F.lit(-1)).alias("right"),
-            F.max("at").alias("last")), "pairs")
+            F.max("at").alias("last")), f"pairs-{level}")
         single = (F.col("at") == 0) & (F.col("last") == 0)
         ended = pairs.groupBy("row").agg(F.max("last").alias("last"), F.max("at").alias("top"))
         one = ended.where("last = 0").select("row")
@@ -52,7 +54,7 @@ def name_texts(texts: DataFrame) -> DataFrame:
         longer = pairs.join(one, "row", "left_anti").select("row", "at", "left", "right")
         if longer.isEmpty():
             break
-        names = _named(longer.select("left", "right"))
+        names = _named(longer.select("left", "right"), work, f"pair-names-{level}")
         current = longer.join(names, ["left", "right"]).select("row", "at", "name")
         level += 1
     named = done[0]
@@ -61,24 +63,26 @@ def name_texts(texts: DataFrame) -> DataFrame:
     return named
 
 
-def mark_exact_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def mark_exact_duplicates(docs: DataFrame, in_files: bool = False) -> tuple[DataFrame, DataFrame]:
     """Find rows whose text equals another row's text up to runs of ASCII white space.
 
     ``docs`` needs doc_id and text. Of equal texts the row with the smallest doc_id stays (null
     ids last; among repeated rows, one). Null texts count as empty. An empty table gives none.
+    ``in_files`` saves a copy of the input if it is read straight from files.
 
-    Returns the input rows, written once and numbered in ``row_number_``, and per such number:
-    doc_id, keep_id, group_size, kept and text_sha256.
+    Returns the input rows as ``input``, numbered in ``row``, and per such number: doc_id,
+    keep_id, group_size, kept and text_sha256.
     """
-    rows = cut_lineage(docs.withColumn("row_number_", F.monotonically_increasing_id()), "rows")
-    texts = rows.select(F.col("row_number_").alias("row"), "doc_id", one_space(F.col("text")).alias("text"))
-    prints = cut_lineage(texts.select("row", "doc_id", F.xxhash64("text").alias("print"),
-                                      F.sha2("text", 256).alias("text_sha256")), "prints")
+    work = Workspace(docs.sparkSession, "exact-duplicates")
+    rows = numbered(docs, work, in_files)
+    texts = rows.select("row", "input.doc_id", one_space(F.col("input.text")).alias("text"))
+    prints = work.write(texts.select("row", "doc_id", F.xxhash64("text").alias("print"),
+                                     F.sha2("text", 256).alias("text_sha256")), "prints")
     # A text whose fingerprint occurs once has no equal; all others are named.
     again = prints.groupBy("print").count().where("count > 1").select("print")
-    candidates = prints.join(again, "print", "left_semi").select("row", "doc_id")
-    named = name_texts(texts.select("row", "text").join(candidates.select("row"), "row", "left_semi"))
-    named = cut_lineage(named.join(candidates, "row"), "named")
+    candidates = work.write(prints.join(again, "print", "left_semi").select("row", "doc_id"), "candidates")
+    named = name_texts(texts.select("row", "text").join(candidates.select("row"), "row", "left_semi"), work)
+    named = work.write(named.join(candidates, "row"), "named")
     groups = named.groupBy("level", "name").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"),
         F.count(F.lit(1)).alias("group_size"))
@@ -86,17 +90,14 @@ def mark_exact_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         "row", F.col("first.doc_id").alias("keep_id"), F.col("first.row").alias("keep_row"), "group_size")
     alone = F.col("group_size").isNull()
     return rows, prints.join(decided, "row", "left").select(
-        F.col("row").alias("row_number_"), "doc_id",
-        F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        "row", "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (alone | (F.col("row") == F.col("keep_row"))).alias("kept"), "text_sha256")
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, in_files: bool = False) -> DataFrame:
     """The input without rows whose text already stands in a row with a smaller doc_id."""
-    rows, marks = mark_exact_duplicates(docs)
-    dropped = marks.where(~F.col("kept")).select("row_number_")
-    return rows.join(dropped, "row_number_", "left_anti").select(*docs.columns)
+    return without(*mark_exact_duplicates(docs, in_files))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,4 +107,4 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     text_sha256, one row per document, dropped ones too.
     """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return mark_exact_duplicates(docs)[1].drop("row_number_")
+    return mark_exact_duplicates(docs, in_files=True)[1].drop("row")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from propflow.llm.arrow_text import slices
 from propflow.llm.repeated_passages import Words
+from propflow.llm.row_numbers import numbered, without
 from propflow.llm.winnowing import contained, mix, span_hashes
 from propflow.operators.components import connected_components
 from propflow.storage import Workspace
@@ -213,19 +214,20 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame]:
+def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, in_files: bool = False) -> tuple[DataFrame, DataFrame]:
     """Group texts that are linked by similar shingle sets, directly or through others.
 
     ``docs`` needs doc_id and text. Two texts are linked if their sets of ``words_each``-word
     shingles share at least ``percent`` of their union. Texts without words (null, empty) are
     linked with nothing. Null ids come last; repeated rows are linked, and one of them is kept.
 
-    Returns the input rows, written once and numbered in ``row``, and per such number: doc_id,
+    ``in_files`` saves a copy of the input if it is read straight from files.
+
+    Returns the input rows as ``input``, numbered in ``row``, and per such number: doc_id,
     n_shingles, component_id (smallest doc_id of the group) and kept (one row of each group).
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
-    rows = work.write(docs.select(F.struct("*").alias("input"), F.monotonically_increasing_id().alias("row")), "rows")
-    rows = rows.select("input", "input.doc_id", "input.text", "row")
+    rows = numbered(docs, work, in_files).select("input", "input.doc_id", "input.text", "row")
     sketches = work.write(_sketch(rows, words_each), "sketches")
     identity = ["set_a", "set_b", "n_shingles"]
     full = sketches.where("n_shingles > 0")
@@ -241,7 +243,7 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
         F.min("node").alias("low"), F.max("node").alias("high"),
         F.min_by("node", F.xxhash64("node")).alias("any")).where("low < high")
     members = work.write(banded.join(hubs, ["band", "bucket"]), "members")
-    shared = members.select("node").distinct()
+    shared = work.write(members.select("node").distinct(), "shared")
     texts = work.write(rows.select(F.col("row").alias("node"), "text").join(shared, "node", "left_semi"), "texts")
 
     spokes = members.select("node", F.explode(F.array_distinct(F.array("low", "high", "any"))).alias("hub")).where("node != hub")
@@ -276,13 +278,12 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
         (alone | (F.col("kept_row") == F.col("row"))).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, in_files: bool = False) -> DataFrame:
     """One row of each group of near duplicates (five-word shingles, similarity 0.8)."""
-    rows, groups = near_duplicate_groups(docs)
-    return rows.join(groups.where(~F.col("kept")).select("row"), "row", "left_anti").select("input.*")
+    return without(*near_duplicate_groups(docs, in_files=in_files))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of every document, by sets of four-word shingles."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return near_duplicate_groups(docs, words_each=4)[1].select("doc_id", "n_shingles", "component_id", "kept")
+    return near_duplicate_groups(docs, words_each=4, in_files=True)[1].select("doc_id", "n_shingles", "component_id", "kept")

@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 from propflow.llm import block_names
+from propflow.storage import Workspace
 
 # Made-up rows: copies that differ in white space, long texts, repeated rows, a null id.
 LONG = "".join(chr(97 + i * i % 26) for i in range(20_000))
@@ -31,7 +32,7 @@ def test_equal_texts_share_the_smallest_id(spark, monkeypatch):
 
 def test_names_alone_tell_texts_apart(spark):
     texts = [(i, t or "") for i, (_, t) in enumerate(ROWS)]
-    named = block_names.name_texts(spark.createDataFrame(texts, "row long, text string")).collect()
+    named = block_names.name_texts(spark.createDataFrame(texts, "row long, text string"), Workspace(spark, "names")).collect()
     names = {r.row: (r.level, r.name) for r in named}
     assert len(names) == len(texts) == len(named)
     for i, a in texts:
@@ -43,3 +44,13 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert block_names.mark_exact_duplicates(docs)[1].count() == 0
     assert block_names.drop_exact_duplicates(docs).count() == 0
+
+
+def test_rows_in_files_are_numbered_where_they_stand(spark, tmp_path):
+    docs = spark.createDataFrame([(*r, 1) for r in ROWS], "doc_id long, text string, row int")
+    docs.repartition(5).write.parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    copied, placed = (block_names.drop_exact_duplicates(stored, in_files=x) for x in (False, True))
+    assert placed.columns == docs.columns
+    key = lambda df: sorted((str(r.doc_id), len(r.text or "")) for r in df.collect())
+    assert key(placed) == key(copied)
