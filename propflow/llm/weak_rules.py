@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propflow.storage import cut_lineage
+from propflow.llm.row_numbers import numbered, without
+from propflow.storage import Workspace, cut_lineage
 
 SPACE = r"[\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\x0c\r"
@@ -158,13 +159,16 @@ def score_quality(measured: DataFrame) -> DataFrame:
         "kept", ~F.col("base_failed") & (F.col("quality") >= MIN_POSTERIOR)).drop("votes_")
 
 
-def keep_good_texts(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is probably good, with their columns as they are."""
-    packed = docs.select(F.struct("*").alias("row_"), "text")
-    # Texts are measured twice, which costs less than a second copy of them on disk. The filter reads
-    # a row number, so Spark cannot move it below the measures and compute them anew for each use.
-    measured = text_measures(packed).drop("text").withColumn("number_", F.monotonically_increasing_id())
-    return score_quality(measured).where(F.col("kept") & (F.col("number_") >= 0)).select("row_.*")
+def keep_good_texts(docs: DataFrame, in_files: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose text is probably good, with their columns as they are.
+
+    ``in_files`` saves a copy of the input if it is read straight from files.
+    """
+    work = Workspace(docs.sparkSession, "quality")
+    rows = numbered(docs, work, in_files)
+    # Written without the texts, so that each text is measured once for fitting and for judging.
+    measured = work.write(text_measures(rows.select("row", "input.text")).drop("text"), "measures")
+    return without(rows, score_quality(measured))
 
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
