@@ -16,17 +16,17 @@ from propflow.storage import cut_lineage
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts that weakly supervised rules judge bad."""
-    return weak_rules.keep_good_texts(docs)
+    return weak_rules.keep_good_texts(docs, in_files=True)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of those with equal texts."""
-    return block_names.drop_exact_duplicates(docs)
+    return block_names.drop_exact_duplicates(docs, in_files=True)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, in_files=True)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
