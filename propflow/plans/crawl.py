@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propflow.operators import coverage
 from propflow.operators import crawl_state as C
 from propflow.operators import pages as P
 from propflow.operators.replay import cycle_state_replay as _replay
@@ -255,3 +256,18 @@ def detail_fetch_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          "detail_responses")
     return run_detail_fetch_resume(spark, registry, store, responses,
                                    new_run_dir(spark, "detail-fetch-resume"))
+
+
+def stage_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every listing id, whether the registry, the document store, the landing files, the
+    topic and the processed history hold it."""
+    table = lambda name: read_table(spark, tables_dir, name)
+    held = {
+        "registry": table("id_registry").select("list_id"),
+        "store": table("raw_store").select(coverage.id_from_text(F.col("id")).alias("list_id")),
+        "landing": table("landing_lines").select(coverage.envelope_id(F.col("value")).alias("list_id")),
+        "topic": table("ad_messages").select(
+            coverage.envelope_id(F.try_validate_utf8(F.col("value").cast("string"))).alias("list_id")),
+        "history": table("flat_listings").select(coverage.id_from_text(F.col("list_id")).alias("list_id")),
+    }
+    return coverage.stage_coverage(held)
