@@ -1,9 +1,9 @@
 """Find personal data, and the terms that give it away, and take both out of texts.
 
-Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. A term next to such
-an entity can reveal it too: over the corpus, the information that a term carries about an entity
-is log2 of how much likelier the entity is in a text once the term is there. Terms above the
-threshold are marked wherever they stand.
+Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. Any other term of a
+text with such an entity can reveal it too: over the corpus, the information that a term carries
+about an entity is log2 of how much likelier the entity is in a text once the term is there. Terms
+above the threshold are marked wherever they stand. Copies of a whole text count as one text.
 """
 
 from __future__ import annotations
@@ -20,10 +20,9 @@ from propflow.llm.repeated_passages import LAST_ID
 from propflow.storage import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words looked at on each side of an entity.
-NEARBY = 4
-#: Different surroundings that must show a term with an entity; copies of one text show one.
-MIN_SURROUNDINGS = 3
+#: Texts, naming the entity as often as any text does, that are added to those of each term. They
+#: keep words found in one text only, as most rare words are, from passing for sure signs.
+PRIOR_TEXTS = 2
 #: A disclosing term names its entity at least so often, and carries so many bits about it.
 MIN_SHARE, MIN_BITS = 0.5, 3.0
 TRIMMED = ".,;:!?()\"'"
@@ -88,23 +87,32 @@ def redact(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[done:]
 
 
-def _surroundings(docs: DataFrame) -> DataFrame:
-    """Entity, term, and a number for the words around, for each term near an entity."""
+def terms_outside(text: str, spans: list[Span]) -> set[str]:
+    """The terms of a text, without words that are part of an entity."""
+    taken, at, terms = sorted((start, end) for _, start, end in spans), 0, set()
+    for m in _WORD.finditer(text):
+        while at < len(taken) and taken[at][1] <= m.start():
+            at += 1
+        if at == len(taken) or taken[at][0] >= m.end():
+            terms.add(m.group().strip(TRIMMED))
+    return terms - {""}
+
+
+def _with_entities(texts: DataFrame) -> DataFrame:
+    """Entities and other terms of each text that has entities."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
-                for text in part.column("text").to_pylist():
-                    for kind, start, end in find_personal_data(text or ""):
-                        before = _WORD.findall(text[max(0, start - 200):start])[-NEARBY:]
-                        after = _WORD.findall(text[end:end + 200])[:NEARBY]
-                        around = " ".join([*before, "", *after])
-                        rows += [(text[start:end], term, around) for term in
-                                 {w.strip(TRIMMED) for w in before + after} if len(term) > 2 and not any(c.isdigit() for c in term)]
+                for text, weight in zip(part.column("text").to_pylist(), part.column("weight").to_pylist()):
+                    spans = find_personal_data(text)
+                    if spans:
+                        rows.append((list({text[start:end] for _, start, end in spans}), list(terms_outside(text, spans)), weight))
+                types = [pa.list_(pa.string())] * 2 + [pa.float64()]
                 columns = zip(*rows) if rows else ([], [], [])
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["entity", "term", "around"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["entities", "terms", "weight"])
 
-    return docs.select("text").mapInArrow(run, "entity string, term string, around string")
+    return texts.mapInArrow(run, "entities array<string>, terms array<string>, weight double")
 
 
 def _terms(text: Column) -> Column:
@@ -115,21 +123,38 @@ def _terms(text: Column) -> Column:
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """Terms that reveal an entity, with the ``bits`` they carry about it (largest, if several).
 
-    The share of a term's texts that name the entity and the bits are estimated over all texts;
-    a term must stand near the entity in several different surroundings to count at all.
+    The share of a term's texts that name the entity and the bits are estimated over all different
+    texts, wherever in a text the two stand.
     """
-    near = _surroundings(docs).groupBy("entity", "term", "around").agg(F.count(F.lit(1)).alias("n"))
-    pairs = cut_lineage(near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("surroundings"), F.sum("n").alias("n"))
-                        .where(F.col("surroundings") >= MIN_SURROUNDINGS), "pairs")
-    if pairs.isEmpty():
-        return pairs.select("term", F.lit(0.0).alias("bits"))
-    total = docs.count()
-    frequency = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
-    entities = pairs.groupBy("entity").agg(F.max("n").alias("n_entity"))
-    share = F.least(F.col("n") / F.col("count"), F.lit(1.0))
-    scored = pairs.join(frequency, "term").join(entities, "entity").select(
-        "term", share.alias("share"), F.log2(share * total / F.col("n_entity")).alias("bits"))
-    return scored.where((F.col("share") >= MIN_SHARE) & (F.col("bits") >= MIN_BITS)).groupBy("term").agg(F.max("bits").alias("bits"))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("copy_of", F.xxhash64("text"))
+    copies = cut_lineage(texts.groupBy("copy_of").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "copies")
+    total = docs.count() - (copies.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    # The copies of a text weigh 1 together, so sums of weights are numbers of different texts.
+    texts = texts.join(copies, "copy_of", "left").select("text", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+    number = F.round(F.sum("weight"))
+    held = cut_lineage(_with_entities(texts), "texts-with-entities")
+    # A term of one text never reaches the smallest share, nor do the terms of an entity in one text.
+    entities = cut_lineage(held.select(F.explode("entities").alias("entity"), "weight").groupBy("entity")
+                           .agg(number.alias("n_entity")).where("n_entity > 1"), "entities")
+    if entities.isEmpty():
+        return entities.select(F.col("entity").alias("term"), F.lit(0.0).alias("bits"))
+    usual = F.col("n_entity") / total
+
+    def revealing(scored: DataFrame) -> DataFrame:
+        share = (F.col("n") + PRIOR_TEXTS * usual) / (F.col("n_term") + PRIOR_TEXTS)
+        return (scored.withColumns({"share": share, "bits": F.log2(share / usual)})
+                .where((F.col("share") >= MIN_SHARE) & (F.col("bits") >= MIN_BITS)))
+
+    pairs = (held.select(F.explode("entities").alias("entity"), "terms", "weight").join(entities, "entity")
+             .select("entity", "n_entity", F.explode("terms").alias("term"), "weight")
+             .groupBy("entity", "n_entity", "term").agg(number.alias("n")).where("n > 1"))
+    # Terms too frequent in texts with entities are so in all texts; only the others are counted there.
+    near = held.select(F.explode("terms").alias("term"), "weight").groupBy("term").agg(number.alias("n_term"))
+    pairs = cut_lineage(revealing(pairs.join(near, "term")).select("entity", "n_entity", "term", "n"), "pairs")
+    candidates = cut_lineage(pairs.select("term").distinct(), "candidates")
+    frequency = (texts.select(F.explode(_terms(F.col("text"))).alias("term"), "weight").join(candidates, "term", "left_semi")
+                 .groupBy("term").agg(number.alias("n_term")))
+    return revealing(pairs.join(frequency, "term")).groupBy("term").agg(F.max("bits").alias("bits"))
 
 
 def mark_personal_data(docs: DataFrame) -> DataFrame:
@@ -148,7 +173,7 @@ def mark_personal_data(docs: DataFrame) -> DataFrame:
         keys = {"key_": F.coalesce("doc_id", F.lit(LAST_ID)), "tie_": F.hash("text")}
         listed = (docs.select(*(c.alias(k) for k, c in keys.items()), F.explode(_terms(F.col("text"))).alias("term"))
                   .join(terms, "term").groupBy("key_", "tie_").agg(F.collect_set("term").alias("terms_")))
-        kept = kept.withColumns(keys).join(listed, ["key_", "tie_"], "left").drop("key_", "tie_")
+        kept = kept.withColumns(keys).join(cut_lineage(listed, "terms-of-texts"), ["key_", "tie_"], "left").drop("key_", "tie_")
     columns = [c for c in kept.columns if c != "terms_"]
     schema = kept.drop("terms_").withColumns(
         {"base": F.lit(""), "spans": F.lit("")} | {f"n_{k}": F.lit(0).cast("long") for k in KINDS} | {"clean_text": F.lit("")}).schema

@@ -80,3 +80,19 @@ def test_terms_that_name_a_person_go_too(spark):
     clean = disclosure.sanitise(docs)
     assert clean.columns == docs.columns and clean.count() == docs.count()
     assert disclosure.mark_personal_data(docs.limit(0)).count() == 0
+
+
+def test_terms_anywhere_in_few_texts(spark):
+    """Made-up names and addresses: far from the entity, short, with digits, or in a repeated line."""
+    pick = random.Random(10)
+    fill = lambda n: " ".join("w" + "".join(pick.choices("abcdefgh", k=2)) for _ in range(n))
+    texts = [fill(60) for _ in range(400)]
+    texts += [f"Zoltanius {fill(60)} jo@example.com {fill(9)}" for _ in range(2)]
+    texts += [f"{fill(20)} Write to Xu or agent7 at 10.0.0.1 now {fill(20)}" for _ in range(12)]
+    texts += [f"Oncely {fill(20)} al@example.com"] * 3 + ["Xu, agent7 and Oncely"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bits = {r.term: r.bits for r in disclosure.disclosing_terms(docs).collect()}
+    assert {"Zoltanius", "Xu", "agent7"} - set(bits) == set()
+    assert "Oncely" not in bits and not any(t.startswith("w") for t in bits)
+    last = disclosure.mark_personal_data(docs).where(f"doc_id = {len(texts) - 1}").first()
+    assert last.spans == "term:0:2,term:4:10"
