@@ -21,7 +21,8 @@ from propflow.llm.winnowing import BYTE_CODES, anchors, contained, mix, span_has
 from propflow.storage import cut_lineage
 
 SEED_BYTES = 16
-#: Fragments indexed together, in bytes; all fragments of one anchor stay together.
+#: Fragments indexed together, in bytes; all fragments of one anchor stay together, unless they
+#: may be more than this. The strings around such an anchor meet one by one.
 INDEX_BYTES = 1_500_000
 
 
@@ -125,17 +126,26 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
                 yield part, data, texts, text, codes, *anchors(codes, texts[1:][text], seed, window)
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _, _, text, codes, _, _, at in parts(batches):
-            found = span_hashes(codes, at, at + seed)
+        for part, _, texts, text, codes, _, _, at in parts(batches):
+            found = np.maximum(span_hashes(codes, at, at + seed), np.uint64(1))
+            # Copies of an anchor with all that a fragment may hold around it: two tell that it recurs.
+            around = mix(found + span_hashes(codes, np.maximum(at - window + 1, texts[text[at]]),
+                                             np.minimum(at + length, texts[text[at] + 1])))
+            order = np.argsort(around, kind="stable")
+            few = np.ones(len(at), bool)
+            few[2:] = around[order[2:]] != around[order[:-2]]
+            at, found = at[order[few]], found[order[few]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.maximum(found, 1).view(np.int64)), part.column("key").take(pa.array(text[at]))], ["seed", "key"])
+                [pa.array(found.view(np.int64)), part.column("key").take(pa.array(text[at]))], ["seed", "key"])
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, texts, text, codes, starts, anchor, _ in parts(batches):
             shared = recurring(text[starts], anchor, part.column("alone"))
             starts, anchor = starts[shared], anchor[shared]
-            # neighbouring strings with one anchor travel as one fragment
-            head = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(anchor, prepend=anchor[:1] + 1) != 0))
+            # neighbouring strings with one anchor travel as one fragment, those of a frequent one alone
+            single = contained(anchor, frequent)
+            anchor[single] = span_hashes(codes, starts[single], starts[single] + length)
+            head = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(anchor, prepend=anchor[:1] + 1) != 0) | single)
             begin = starts[head]
             end = starts[np.append(head[1:], len(starts)) - 1][:len(head)] + length
             ties = part.column("tie").to_numpy()
@@ -226,10 +236,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
                  pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets), pa.py_buffer(data[~drop])])],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    once = (keyed.mapInArrow(seeds, "seed long, key long").groupBy("seed")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key")).where("n = 1"))
-    # Written, so that the shuffles of one step are gone from disk when the next begins.
-    alone = cut_lineage(once.groupBy("key").agg(F.collect_list("seed").alias("alone")), "lone-anchors")
+    most = INDEX_BYTES // (length + window)
+    told = (keyed.mapInArrow(seeds, "seed long, key long").groupBy("seed")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key")).where((F.col("n") == 1) | (F.col("n") > most)))
+    # Written, so that the shuffles of one step are gone from disk when the next begins. Frequent
+    # anchors, at most one in ``most``, stand in the row without a key.
+    alone = cut_lineage(told.groupBy(F.when(F.col("n") == 1, F.col("key")).alias("key"))
+                        .agg(F.collect_list("seed").alias("alone")), "lone-anchors")
+    row = alone.where("key is null").first()
+    frequent = np.array(row.alone if row else [], np.int64).view(np.uint64)
     seeded = keyed.join(alone, "key", "left").select("key", "tie", "doc_id", "text", "alone")
     met = (seeded.mapInArrow(fragments, "seed long, key long, place long, fragment binary")
            .repartition("seed").sortWithinPartitions("seed"))

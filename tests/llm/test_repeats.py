@@ -81,6 +81,30 @@ def test_byte_strings_of_earlier_documents_go(spark, length, monkeypatch):
     assert got == plain_byte_removal(docs, length)
 
 
+def test_common_phrase_in_new_surroundings(spark, monkeypatch):
+    """The texts around one frequent phrase never fill an index together."""
+    pick = random.Random(3)
+    new = lambda: "".join(pick.choices("abcdefghijklmnop", k=60))
+    docs = [(i, new() + " the phrase that everybody uses " + new()) for i in range(300)]
+    docs += [(300 + i, docs[i][1][20:110] + new()) for i in range(30)] + made_up_documents()[-5:]
+    whole = run_length_index.first_holders
+
+    def bounded(data, ends, length):
+        assert len(data) < 8000, "too much text in one index"
+        return whole(data, ends, length)
+
+    monkeypatch.setattr(run_length_index, "INDEX_BYTES", 4000)
+    monkeypatch.setattr(run_length_index, "first_holders", bounded)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    try:
+        frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+        got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+               for r in run_length_index.remove_repeated_bytes(frame).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == plain_byte_removal(docs)
+
+
 def test_index_finds_the_oldest_text_of_each_string():
     pick = random.Random(2)
     for length in (3, 9, 20):
