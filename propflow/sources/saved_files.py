@@ -1,10 +1,11 @@
 """Import routes for the crawler's single-file saves.
 
 The crawler keeps its registry as one indented JSON array of ids and its
-document store as one indented JSON object (id -> document). Each such file
-is read whole by one task, so these are import paths into Parquet, not the
-working format. A missing file reads as an empty table; a truncated or
-otherwise invalid file fails the job (it must never look like an empty save).
+document store as one indented JSON object (id -> document). Registries are
+split at their commas and read by many tasks; each store file is read whole by
+one task. These are import paths into Parquet, not the working format. A missing
+file reads as an empty table; an empty or truncated file fails the job (it must
+never look like an empty save).
 """
 
 from __future__ import annotations
@@ -16,31 +17,53 @@ from pyspark.sql import functions as F
 from propflow.schemas import REGISTRY_SCHEMA, STORE_SCHEMA
 
 _FAIL_FAST = {"mode": "FAILFAST"}
+_BLANKS = " \t\r\n"
 
 
-def _whole_text(spark: SparkSession, path: str) -> DataFrame | None:
+def _text(spark: SparkSession, path: str, **options) -> DataFrame | None:
     try:
-        return spark.read.text(path, wholetext=True)
+        return spark.read.text(path, **options)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err):
             return None
         raise
 
 
+def _require(spark: SparkSession, holds: bool, path: str) -> None:
+    if not holds:
+        spark.range(1).select(F.raise_error(F.lit(f"not a complete JSON save: {path}"))).collect()
+
+
 def import_registry_file(spark: SparkSession, path: str) -> DataFrame:
     """One row per distinct id of a saved JSON array of ids."""
-    text = _whole_text(spark, path)
+    text = _text(spark, path, lineSep=",")
     if text is None:
         return spark.createDataFrame([], REGISTRY_SCHEMA)
-    ids = text.select(F.explode(F.from_json("value", "array<bigint>", _FAIL_FAST)).alias("list_id"))
-    return ids.where(F.col("list_id").isNotNull()).distinct()
+    item = F.btrim("value", F.lit(_BLANKS))
+    opens, closes = item.startswith("["), item.endswith("]")
+    item = F.btrim(F.regexp_replace(item, r"^\[|\]$", ""), F.lit(_BLANKS))
+    parts = text.select(
+        item.alias("item"), opens.alias("opens"), closes.alias("closes"), F.octet_length("value").alias("size"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("file_size"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    valid = F.col("item").rlike(r"^(-?(0|[1-9][0-9]*)|null)\z") | ((F.col("item") == "") & F.col("opens") & F.col("closes"))
+    # The reader leaves out a comma at the very end, so the sizes tell of it.
+    whole = (F.bool_and(valid) & (F.count_if("opens") == 1) & F.min_by("opens", "place")
+             & (F.count_if("closes") == 1) & F.max_by("closes", "place")
+             & (F.sum("size") + F.count(F.lit(1)) != F.first("file_size")))
+    files = parts.groupBy("file").agg(whole.alias("whole")).agg(F.count_if("whole")).first()[0]
+    _require(spark, files == len(text.inputFiles()), path)
+    ids = parts.where(~F.col("item").isin("", "null")).select(F.col("item").cast("long").alias("list_id"))
+    return ids.distinct()
 
 
 def import_store_file(spark: SparkSession, path: str) -> DataFrame:
     """One row per key of a saved JSON object; each document kept as its JSON text."""
-    text = _whole_text(spark, path)
+    text = _text(spark, path, wholetext=True)
     if text is None:
         return spark.createDataFrame([], STORE_SCHEMA)
+    filled = text.where(F.btrim("value", F.lit(_BLANKS)) != "").count()
+    _require(spark, filled == len(text.inputFiles()), path)
     entries = text.select(F.explode(F.from_json("value", "map<string,string>", _FAIL_FAST))
                           .alias("id", "payload"))
     return entries
