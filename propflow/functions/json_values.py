@@ -8,22 +8,31 @@ absent key, JSON ``null`` or a mistyped value -- reads as SQL NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _JSON_SPACE = " \t\r\n"
 
 
+#: Without this session setting Spark takes JSON with a repeated key for invalid.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
 def parse(text: Column) -> Column:
     """JSON text -> VARIANT; NULL when the text is not exactly one valid JSON value.
 
-    Spark's parser ignores what follows the first value. Read as the first element of an
-    array that ends with a mark, a value with anything behind it loses that place."""
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    alone = ((F.try_variant_get(marked, "$[1]", "string") == "end")
-             & F.try_variant_get(marked, "$[2]", "variant").isNull())
-    return F.when(alone, F.try_variant_get(marked, "$[0]", "variant"))
+    A key may be repeated in an object; its last value counts. Spark reads such objects only with
+    a session setting, which this call turns on.
+
+    Spark's parser ignores what follows the first value. So the text is read as the first element of
+    an array with a second one, a hash of the text. Anything behind the value takes the hash's place,
+    and no text can hold its own hash there."""
+    SparkSession.active().conf.set(REPEATED_KEYS, "true")
+    mark = F.xxhash64(text)
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))),
+                             "$", "array<variant>")
+    return F.when((F.size(pair) == 2) & (F.try_variant_get(pair[1], "$", "bigint") == mark), pair[0])
 
 
 def is_object_text(text: Column, parsed: Column) -> Column:

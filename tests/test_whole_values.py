@@ -1,12 +1,13 @@
 """JSON text with anything behind its value, long seller chains, medians with many equal values."""
 
+import json
 import statistics
 
 from pyspark.sql import functions as F
 
 from propflow.functions import json_values
 from propflow.functions.outcomes import outcome
-from propflow.operators.documents import listing_summary
+from propflow.operators.documents import decode_messages, encode_messages, listing_summary
 from propflow.operators.market import approx_distinct_sellers
 from propflow.operators.order_stats import exact_median
 from propflow.operators.sellers import connected_phones
@@ -15,13 +16,21 @@ from propflow.operators.sellers import connected_phones
 def test_text_behind_a_json_value_is_not_json(spark):
     # made-up bodies, some damaged on purpose
     cases = {'{"a":1}': "ok", " [1, 2] ": "ok", "{}": "ok", "null": "empty", " null ": "empty", '{"a":1} <html>': "error",
-             "null oops": "error", '{"a":1} {"x":1}': "error", "1,2": "error", '1,"end"': "error", "1] junk": "error", "": "error", None: "error"}
+             "null oops": "error", '{"id":1},"end"]}': "error", '{"a":1,"a":{"b":1,"b":2}}': "ok", '{"a":1}]': "error", '{"a":1} {"x":1}': "error", "1,2": "error", '1,"end"': "error", "1] junk": "error", "": "error", None: "error"}
     rows = spark.createDataFrame([(k,) for k in cases], "payload string")
     text = F.col("payload")
     got = rows.select(text, outcome(F.lit(200), F.lit(None).cast("string"), text).alias("o"),
                       json_values.is_object_text(text, json_values.parse(text)).alias("whole")).collect()
     assert {r.payload: r.o for r in got} == cases
-    assert {r.payload for r in got if r.whole} == {'{"a":1}', "{}"}
+    assert {r.payload for r in got if r.whole} == {'{"a":1}', "{}", '{"a":1,"a":{"b":1,"b":2}}'}
+
+
+def test_repeated_keys_survive_the_topic(spark):
+    # Made-up documents, with keys repeated on purpose.
+    docs = {"1": '{"ad":{"list_id":1,"list_id":2},"ad":{"x":[1],"list_id":3,"list_id":4}}', "2": '{"a":null,"a":"é"}', "3": "{}"}
+    store = spark.createDataFrame(list(docs.items()), "id string, payload string")
+    back = {r.id: json.loads(r.payload) for r in decode_messages(encode_messages(store)).collect()}
+    assert back == {i: json.loads(d) for i, d in docs.items()}
 
 
 def test_seller_chain_longer_than_any_round_count(spark):
