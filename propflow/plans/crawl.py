@@ -22,7 +22,7 @@ from propflow.operators.replay import cycle_state_replay as _replay
 from propflow.sources.saved_files import load_registry
 from propflow.sources.tables import read_table
 from propflow.storage import cut_lineage, new_run_dir
-from propflow.streaming.fetch import archive_transport, response_log, run_fetch
+from propflow.streaming.fetch import RESPONSE_COLUMNS, recorded_answers, response_log, run_fetch, with_recorded
 
 
 def _tables(spark, tables_dir, *names):
@@ -239,15 +239,15 @@ def cycle_state_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_detail_fetch_resume(spark: SparkSession, registry: DataFrame, store: DataFrame,
                             responses: DataFrame, progress: str, ids_per_step: int = 100,
                             stop_after_steps: int | None = None) -> DataFrame:
-    """The fetch job as a restartable stream over a queue of at most ``ids_per_step`` ids per
-    step: the work list is the frontier plus every id the response log answers for; the
-    transport here answers from the captured responses. Returns the store after the
-    committed responses (``id, payload, from_fetch``)."""
+    """The fetch job as a restartable stream over a queue of at most ``ids_per_step`` requests per
+    step: the work list is the frontier plus every id the response log answers for, and each request
+    brings its captured responses along. Returns the store after the committed responses
+    (``id, payload, from_fetch``)."""
     work = (C.crawl_frontier(registry, store).select("list_id")
             .unionByName(responses.select("list_id")).distinct())
-    log = run_fetch(spark, work, archive_transport(responses), progress, ids_per_step,
-                    stop_after_steps)
-    return C.store_after(store, response_log(spark, log))
+    log = run_fetch(spark, with_recorded(work, responses), recorded_answers, progress, ids_per_step,
+                    stop_after_steps=stop_after_steps)
+    return C.store_after(store, response_log(spark, log, responses.select(*RESPONSE_COLUMNS).schema))
 
 
 def detail_fetch_resume(spark: SparkSession, tables_dir: str) -> DataFrame:

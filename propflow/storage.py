@@ -8,8 +8,9 @@ node see it and a lost executor never takes the only copy with it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +61,24 @@ def cut_lineage(df: DataFrame, job: str = "stage") -> DataFrame:
     return _written(df, new_run_dir(df.sparkSession, job))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def saved_once(spark: SparkSession, path: str, make: Callable[[], DataFrame], **options) -> str:
+    """The folder of a table that is computed by the first run that completes it, and only read by
+    later ones. A folder that a stopped run left incomplete is passed over: the table then lies in
+    the next of ``<path>-0``, ``<path>-1``, ... ``options`` are those of the Parquet writer."""
+    for attempt in count():
+        folder = f"{path}-{attempt}"
+        if _exists(spark, f"{folder}/_SUCCESS"):
+            return folder
+        if not _exists(spark, folder):
+            make().write.options(**options).parquet(folder)
+            return folder
+
+
 class Workspace:
     """The tables that one run of a job writes to cut lineage, by name.
 
