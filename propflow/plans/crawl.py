@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propflow.operators import coverage
+from propflow.operators import coverage, relists
 from propflow.operators import crawl_state as C
 from propflow.operators import pages as P
 from propflow.operators.replay import cycle_state_replay as _replay
@@ -258,6 +258,11 @@ def detail_fetch_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    new_run_dir(spark, "detail-fetch-resume"))
 
 
+def relist_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings that disappeared and came back under a new id, with the gap in days."""
+    return relists.relist_detection(read_table(spark, tables_dir, "revisit_responses"))
+
+
 def stage_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every listing id, whether the registry, the document store, the landing files, the
     topic and the processed history hold it."""
