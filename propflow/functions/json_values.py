@@ -8,7 +8,7 @@ absent key, JSON ``null`` or a mistyped value -- reads as SQL NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,16 @@ def parse(text: Column) -> Column:
     return F.when((F.size(pair) == 2) & (F.try_variant_get(pair[1], "$", "bigint") == mark), pair[0])
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are worked out once per row, however often later expressions use them.
+
+    Spark would copy an expression into each of its uses, and parse a text hundreds of times for
+    a wide schema; it does not do so across a generated row."""
+    added = F.struct(*[column.alias(name) for name, column in columns.items()])
+    one = df.select("*", added.alias("_once")).withColumn("_once", F.explode(F.array("_once")))
+    return one.select(*df.columns, *[F.col("_once")[name].alias(name) for name in columns])
+
+
 def is_object_text(text: Column, parsed: Column) -> Column:
     """True when ``text`` is one complete JSON object: it parses, and its first and last
     characters other than JSON whitespace are the object's braces."""

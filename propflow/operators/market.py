@@ -180,17 +180,23 @@ def price_stats(flat: DataFrame) -> DataFrame:
         *keys, "n_listings", "min_price", "mean_price", "median_price", "max_price")
 
 
-def dashboard_rollup(flat: DataFrame) -> DataFrame:
-    """Counts and mean price per (province, district), per province and overall."""
+def place_dashboard(flat: DataFrame) -> DataFrame:
+    """Listings, business listings and mean price per (province, district), per province and overall."""
     named = flat.select(nfc(F.col("region_name")).alias("region_name"),
-                        nfc(F.col("area_name")).alias("area_name"), "price")
+                        nfc(F.col("area_name")).alias("area_name"), "price", "company_ad")
     out = (named.rollup("region_name", "area_name")
            .agg(F.grouping_id().alias("_gid"),
                 F.count(F.lit(1)).alias("n_listings"),
+                F.count_if("company_ad").alias("n_company"),
                 F.avg(F.when(F.col("price") > 0, F.col("price"))).alias("mean_price")))
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
     return out.select(level.cast("int").alias("level"), "region_name", "area_name",
-                      "n_listings", "mean_price")
+                      "n_listings", "n_company", "mean_price")
+
+
+def dashboard_rollup(flat: DataFrame) -> DataFrame:
+    """Counts and mean price per (province, district), per province and overall."""
+    return place_dashboard(flat).drop("n_company")
 
 
 def daily_new_listings(flat: DataFrame, zone: str = "Asia/Ho_Chi_Minh") -> DataFrame:

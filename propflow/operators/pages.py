@@ -55,15 +55,10 @@ def _element_id(e: Column) -> Column:
 
 def with_ads(pages: DataFrame) -> DataFrame:
     """Add ``ok`` and ``ads`` (ARRAY<VARIANT>, NULL unless the page is ok)."""
-    body = J.parse(F.col("payload"))
-    ok = (F.col("status") == 200) & J.is_object_text(F.col("payload"), body)
-    ok = F.coalesce(ok, F.lit(False))
-    return (pages
-            .withColumn("_body", body)
-            .withColumn("ok", ok)
-            .withColumn("ads", F.when(F.col("ok"),
-                                      F.try_variant_get(F.col("_body"), "$.ads", "array<variant>")))
-            .drop("_body"))
+    parsed = J.computed_once(pages, _body=J.parse(F.col("payload")))
+    ok = (F.col("status") == 200) & J.is_object_text(F.col("payload"), F.col("_body"))
+    ads = F.when(F.col("ok"), F.try_variant_get(F.col("_body"), "$.ads", "array<variant>"))
+    return parsed.withColumn("ok", F.coalesce(ok, F.lit(False))).withColumn("ads", ads).drop("_body")
 
 
 def page_ids(pages: DataFrame, keep=PAGE_KEYS) -> DataFrame:

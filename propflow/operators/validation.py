@@ -94,11 +94,6 @@ LATE_ROW_COUNTS_SQL = (
     "GROUP BY f.file_name")
 
 
-def _object(value: Column) -> Column:
-    v = J.parse(value)
-    return F.when(J.is_object_text(value, v), v)
-
-
 def non_blank(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.where(~is_blank(F.col(value)))
 
@@ -108,10 +103,9 @@ def _parsed(lines: DataFrame, value: str) -> DataFrame:
     value) and ``_ad`` (its ``data.ad`` object as a struct of values, NULL unless an
     object). Each line is parsed once."""
     names = [n for n, _ in EXTENDED_AD_FIELDS]
-    return (non_blank(lines, value)
-            .withColumn("_v", _object(F.col(value)))
-            .withColumn("_id", J.node(F.col("_v"), "$.id"))
-            .withColumn("_ad", J.object_fields(F.col("_v"), AD, names)))
+    parsed = J.computed_once(non_blank(lines, value), _json=J.parse(F.col(value)))
+    objects = J.computed_once(parsed, _v=F.when(J.is_object_text(F.col(value), F.col("_json")), F.col("_json"))).drop("_json")
+    return J.computed_once(objects, _id=J.node(F.col("_v"), "$.id"), _ad=J.object_fields(F.col("_v"), AD, names))
 
 
 def _typed_fields(fields) -> list[Column]:

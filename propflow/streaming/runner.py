@@ -19,6 +19,10 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWr
     return writer.trigger(**trigger) if trigger else writer
 
 
+def ends_by_itself(trigger: dict | None) -> bool:
+    return bool(trigger) and bool({"availableNow", "once"} & set(trigger))
+
+
 def run_to_end(query: StreamingQuery, trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
     """Wait for the end of a query that was started with ``trigger``.
 
@@ -26,7 +30,7 @@ def run_to_end(query: StreamingQuery, trigger: dict | None = AVAILABLE_NOW) -> S
     any other trigger it keeps watching for new files until it is interrupted or stopped from
     another thread. Failures are raised; Ctrl-C stops the query.
     """
-    bounded = bool(trigger) and bool({"availableNow", "once"} & set(trigger))
+    bounded = ends_by_itself(trigger)
     try:
         if query.isActive:
             if bounded:
@@ -46,6 +50,30 @@ def run_to_end(query: StreamingQuery, trigger: dict | None = AVAILABLE_NOW) -> S
     return query
 
 
+def run_chain(starts: list[Callable[[dict | None], StreamingQuery]], trigger: dict | None = AVAILABLE_NOW) -> None:
+    """Run streams each of which may read what earlier ones write; ``starts`` start them with a trigger.
+
+    Everything that is there is first taken through the whole chain. With a trigger that does not end
+    by itself all streams then keep watching together until one fails, is stopped or interrupted.
+    """
+    for start in starts:
+        run_to_end(start(AVAILABLE_NOW))
+    if ends_by_itself(trigger):
+        return
+    queries = []
+    try:
+        for start in starts:
+            queries.append(start(trigger))
+        while all(query.isActive for query in queries):
+            queries[0].awaitTermination(1)
+    finally:
+        for query in queries:
+            query.stop()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+
+
 def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                   trigger: dict | None = None, output_mode: str = "append",
                   name: str | None = None) -> StreamingQuery:
