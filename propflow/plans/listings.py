@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from propflow.operators import listings as L
+from propflow.operators import neighbours
 from propflow.operators import market as M
 from propflow.operators import models
 from propflow.operators import similarity as S
@@ -161,3 +162,8 @@ def monthly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly median price per m² of sale versions per province and district, with the
     month-over-month change."""
     return M.monthly_price_index(_flat(spark, tables_dir))
+
+
+def similar_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every active listing, the five most similarly priced ones of its kind and district."""
+    return neighbours.similar_listings(read_table(spark, tables_dir, "flat_listings"))

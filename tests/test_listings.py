@@ -259,14 +259,23 @@ def test_weekly_listing_volume(spark, case):
 
 def test_price_per_area_stats(spark, case):
     folder, flat = case
-    groups = defaultdict(list)
-    for r in snapshot(flat).values():
+    group = lambda r: (nfc(r["region_name"]), nfc(r["area_name"]), r["category"])
+    newest = snapshot(flat)
+    groups, unsure = defaultdict(list), set()
+    for r in newest.values():
         if r["type"] == "sale" and (r["price"] or 0) > 0 and (r["area"] or 0) > 0:
-            groups[(nfc(r["region_name"]), nfc(r["area_name"]), r["category"])].append(
-                r["price"] / r["area"])
+            groups[group(r)].append(r["price"] / r["area"])
+    for r in flat:  # any of a listing's tied newest versions may count, so their groups are not fixed
+        best = newest.get(r["list_id"])
+        if best and (r["list_time"], r["ad_id"]) == (best["list_time"], best["ad_id"]) and (
+                [r[c] for c in ("type", "price", "area")], group(r)) != ([best[c] for c in ("type", "price", "area")], group(best)):
+            unsure |= {group(r), group(best)}
+    assert len(unsure) < len(groups) / 2
+    groups = {k: v for k, v in groups.items() if k not in unsure}
     want = {k: [len(v), median(v)] for k, v in groups.items()}
     got = {(r.region_name, r.area_name, r.category): [r.n_listings, r.median_ppa]
            for r in Q.price_per_area_stats(spark, folder).collect()}
+    got = {k: v for k, v in got.items() if k not in unsure}
     _same(got, want)
 
 
