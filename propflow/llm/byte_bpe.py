@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,20 @@ from propflow.llm.word_lexicon import MAX_WORD_BYTES, WordLexicon, build_lexicon
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words kept at hand by one task; beyond that it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 #: Words in the lexicon: bounds the file sent to executors (a few MB), not the result.
 LEXICON_WORDS = 32_768
+#: Text coded at once. Ids take many times its size while Python holds them as numbers.
+CODED_BYTES = 500_000
+#: Texts, about, whose words are counted for the lexicon. Any lexicon gives the same ids.
+LEXICON_TEXTS = 20_000
+#: The split pattern cannot be matched on runs of white space much longer than this.
+LONG_SPACE = 50_000
 
 _INNER_SPACE = re.compile(r"\s (?:\s|$)")
 _CUT = re.compile(r"(?<!\s) | (?=\S)")
+# The Unicode property White_Space, which is what the vocabulary's split pattern calls white space.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_SPACE)
 
 
 def byte_letters() -> dict[str, int]:
@@ -63,6 +72,18 @@ class ByteBpe:
         self.lexicon = WordLexicon(lexicon) if lexicon is not None else None
         self.cache: dict[str, bytes] = {}
 
+    def merged(self, text: str) -> list[int]:
+        """Ids of a text, split by the pattern; the strings of added tokens count as text."""
+        if len(text) < LONG_SPACE:
+            return self.merge.encode_ordinary(text)
+        ids, done = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # As in the pattern, a run is one piece, but for its last character if anything follows.
+            end = run.end() - (run.end() < len(text))
+            ids += self.merge.encode_ordinary(text[done:run.start()]) + self.merge._encode_single_piece(text[run.start():end])
+            done = end
+        return ids + self.merge.encode_ordinary(text[done:])
+
     def _learn(self, lists: list[list[str]]) -> None:
         """Put every word of the lists, as it stands behind a space, into the cache."""
         words = set().union(*lists)
@@ -71,16 +92,15 @@ class ByteBpe:
             self.cache, new = {}, words
         new = [" " + w for w in new]
         found = self.lexicon.find([w.encode() for w in new]) if self.lexicon else [None] * len(new)
-        merge = self.merge.encode_ordinary
         for word, ids in zip(new, found):
-            self.cache[word[1:]] = ids if ids is not None else array("I", merge(word)).tobytes()
+            self.cache[word[1:]] = ids if ids is not None else array("I", self.merged(word)).tobytes()
 
     def _encode_plain(self, texts: list[str]) -> list[bytes]:
         """Ids of texts without added tokens."""
         firsts, lists = [], []
         for text in texts:
             first, *words = (_CUT.split(text) if _INNER_SPACE.search(text) else text.split(" "))
-            firsts.append(array("I", self.merge.encode_ordinary(first)).tobytes())
+            firsts.append(array("I", self.merged(first)).tobytes())
             lists.append(words)
         self._learn(lists)
         look = self.cache.__getitem__
@@ -97,7 +117,11 @@ class ByteBpe:
 
     def merge_whole(self, text: str) -> np.ndarray:
         """The same ids as ``encode`` without lexicon and cache: quicker where most words are new."""
-        return self.merge.encode_to_numpy(text, allowed_special="all")
+        if len(text) < LONG_SPACE:
+            return self.merge.encode_to_numpy(text, allowed_special="all")
+        parts = self.specials.split(text) if self.specials else [text]
+        return np.concatenate([np.frombuffer(self.added[p], "<u4") if i % 2 else np.array(self.merged(p), "<u4")
+                               for i, p in enumerate(parts)])
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
@@ -121,9 +145,10 @@ def read_vocabulary(path: str) -> str:
         return f.read()
 
 
-def frequent_words(docs: DataFrame, text: str = "text", n: int = LEXICON_WORDS) -> list[str]:
-    """The ``n`` most frequent space-separated words of all texts, ties in word order."""
-    words = docs.select(F.explode(F.split(F.col(text), " ")).alias("word"))
+def frequent_words(docs: DataFrame, text: str = "text", n: int = LEXICON_WORDS, texts: int = LEXICON_TEXTS) -> list[str]:
+    """The ``n`` most frequent space-separated words of a random sample of about ``texts`` texts."""
+    sample = docs.select(text).sample(min(1.0, texts / max(docs.count(), 1)), seed=1)
+    words = sample.select(F.explode(F.split(F.col(text), " ")).alias("word"))
     counts = (words.where(F.octet_length("word").between(1, MAX_WORD_BYTES - 1))
               .groupBy("word").count())
     return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(n).collect()]
@@ -140,49 +165,46 @@ def publish_lexicon(spark: SparkSession, vocabulary: str, words: list[str]) -> s
     return name
 
 
-def encode_documents(docs: DataFrame, vocabulary_path: str, text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary_path: str, text: str = "text", decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` (array of int) to every row; a null text has no tokens.
 
-    Rows, order and other columns stay as they are; an existing ``token_ids`` is replaced.
+    With ``decoded`` the ids are also turned back into text, in a column of that name. Rows, order
+    and other columns stay as they are; existing columns of the new names are replaced.
     """
     spark = docs.sparkSession
     vocabulary = read_vocabulary(vocabulary_path)
     shared = spark.sparkContext.broadcast(vocabulary)  # one vocabulary file of a few MB
     lexicon = publish_lexicon(spark, vocabulary, frequent_words(docs, text))
-    kept = docs.drop("token_ids")
+    kept = docs.drop("token_ids", *["decoded"] * decoded)
     schema = kept.withColumn("token_ids", F.lit(None).cast("array<int>")).schema
+    if decoded:
+        schema = schema.add("decoded", "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = task_encoder(shared.value, lexicon)
-        for batch in batches:
-            for part in slices(batch, text):
-                texts = [t or "" for t in part.column(text).to_pylist()]
-                ids = [x.astype(np.int32) for x in coder.encode(texts)]
-                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                column = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
-                yield pa.RecordBatch.from_arrays([*part.columns, column],
-                                                 [*part.schema.names, "token_ids"])
+        for part in chain.from_iterable(slices(b, text, CODED_BYTES) for b in batches):
+            ids = coder.encode([t or "" for t in part.column(text).to_pylist()])
+            offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            columns = [*part.columns, pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))]
+            if decoded:
+                columns.append(pa.array([coder.decode(x.tolist()) for x in ids], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return kept.mapInArrow(run, schema)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
-    """Add ``decoded`` (text) and ``ids_text`` (decimal ids joined by commas) to encoded rows."""
+    """Add ``decoded``, the text of the ids in ``token_ids``; null ids give an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
-    schema = (encoded.withColumn("decoded", F.lit("")).withColumn("ids_text", F.lit("")).schema)
+    schema = encoded.drop("decoded").withColumn("decoded", F.lit("")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = task_encoder(shared.value)
-        decimal = [str(i) for i in range(len(coder.bytes_of))]
-        for batch in batches:
-            for part in slices(batch, "token_ids"):
-                ids = part.column("token_ids").to_pylist()
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array([coder.decode(x or []) for x in ids], pa.string()),
-                     pa.array([",".join(map(decimal.__getitem__, x or [])) for x in ids], pa.string())],
-                    [*part.schema.names, "decoded", "ids_text"])
+        for part in chain.from_iterable(slices(b, "token_ids", CODED_BYTES) for b in batches):
+            texts = [coder.decode(x or []) for x in part.column("token_ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], schema.names)
 
-    return encoded.mapInArrow(run, schema)
+    return encoded.drop("decoded").mapInArrow(run, schema)
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
@@ -194,9 +216,9 @@ def token_round_trip(spark: SparkSession, tables_dir: str, vocabulary_path: str
     """
     path = vocabulary_path or default_vocabulary()
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    done = decode_tokens(encode_documents(docs, path).drop("text"), path)
+    done = encode_documents(docs, path, decoded=True)
     return done.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                       F.sha2("ids_text", 256).alias("ids_sha256"),
+                       F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

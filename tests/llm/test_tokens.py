@@ -1,5 +1,6 @@
 """Token ids, decoding, packing: compared with the tokenizers library and rebuilt from pieces."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -7,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from propflow.llm import byte_bpe, packing
@@ -62,10 +64,34 @@ def test_encode_and_decode_rows(spark, library):
     assert len(got) == len(TEXTS)
     for row in got:
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
-        assert row.decoded == (row.text or "") and row.ids_text == ",".join(map(str, row.token_ids))
+        assert row.decoded == (row.text or "")
+    once = byte_bpe.encode_documents(docs.withColumn("decoded", F.lit(1)), path, decoded=True)
+    assert sorted(map(str, once.collect())) == sorted(map(str, got))
     assert byte_bpe.encode_documents(docs.limit(0), path).count() == 0
 
 
+def test_long_white_space(library):
+    coder = byte_bpe.ByteBpe(byte_bpe.read_vocabulary(byte_bpe.default_vocabulary()))
+    for text in ["a" + " " * 60_000 + "b", "\n" * 60_000 + "c<|endoftext|>", " \t" * 40_000, "x\u2028" + " " * 70_000 + "\n"]:
+        want = library.encode(text, add_special_tokens=False).ids
+        assert coder.encode([text])[0].tolist() == want == coder.merge_whole(text).tolist()
+    text = "one " + " " * 2_000_000 + " two"
+    ids = coder.encode([text])[0].tolist()
+    assert coder.decode(ids) == text and ids == coder.merge_whole(text).tolist()
+
+
+def test_round_trip_digests(spark, library, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    got = byte_bpe.token_round_trip(spark, folder).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        ids = library.encode(texts[r.doc_id], add_special_tokens=False).ids
+        assert (r.n_tokens, r.ids_sha256) == (len(ids), digest(",".join(map(str, ids))))
+        assert r.decoded_sha256 == digest(library.decode(ids, skip_special_tokens=False))
+
+
 @pytest.mark.parametrize("limits", [packing.Limits(), packing.Limits(64, 3, 40)])
 def test_pieces_rebuild_documents(spark, library, limits):
     docs = spark.createDataFrame([r for r in rows() if r[0] is not None], DOCS).repartition(2)
