@@ -60,7 +60,8 @@ def find_personal_data(text: str) -> list[Span]:
         done = match.end() if match else at + 1
         at = text.find("@", done)
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split(".")):
+        parts = [part.lstrip("0") or "0" for part in m.group().split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = m.group().replace(" ", "").replace("-", "")

@@ -96,3 +96,9 @@ def test_terms_anywhere_in_few_texts(spark):
     assert "Oncely" not in bits and not any(t.startswith("w") for t in bits)
     last = disclosure.mark_personal_data(docs).where(f"doc_id = {len(texts) - 1}").first()
     assert last.spans == "term:0:2,term:4:10"
+
+
+def test_very_long_numbers():
+    zeros = "0" * 5000  # made up: an address with one endless part, and one that is no address
+    assert disclosure.find_personal_data(f"{zeros}1.2.3.4 {zeros}.9.9.9 1.1.{'7' * 5000}.1") == [
+        ("ip", 0, 5007), ("ip", 5008, 5008 + 5006)]
