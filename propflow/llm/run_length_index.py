@@ -92,6 +92,26 @@ class RunLengthIndex:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
+class SentFragments:
+    """What a task has sent so far, so that it sends no younger copy of a fragment."""
+
+    def __init__(self):
+        self.content, self.age = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def add(self, content: np.ndarray, age: np.ndarray) -> np.ndarray:
+        """Which of these different fragments were not sent for an older text; they count as sent."""
+        at = np.searchsorted(self.content, content)
+        known = at < len(self.content)
+        known[known] = self.content[at[known]] == content[known]
+        new = ~known
+        new[known] = self.age[at[known]] >= age[known]
+        self.age[at[known & new]] = age[known & new]
+        fresh = ~known
+        self.content = np.insert(self.content, at[fresh], content[fresh])
+        self.age = np.insert(self.age, at[fresh], age[fresh])
+        return new
+
+
 def first_holders(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Texts are in order of age. For each distinct string: its oldest text, and a start there."""
     if not len(ends):
@@ -128,17 +148,22 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _, texts, text, codes, _, _, at in parts(batches):
             found = np.maximum(span_hashes(codes, at, at + seed), np.uint64(1))
-            # Copies of an anchor with all that a fragment may hold around it: two tell that it recurs.
+            # Of copies of an anchor with all that a fragment may hold around it, the first and the last
+            # tell how often it can matter, and whether more than one text holds it.
             around = mix(found + span_hashes(codes, np.maximum(at - window + 1, texts[text[at]]),
                                              np.minimum(at + length, texts[text[at] + 1])))
             order = np.argsort(around, kind="stable")
-            few = np.ones(len(at), bool)
-            few[2:] = around[order[2:]] != around[order[:-2]]
-            at, found = at[order[few]], found[order[few]]
+            new = np.diff(around[order].view(np.int64), prepend=0, append=0) != 0
+            new[:1] = new[-1:] = True
+            ends = order[new[:-1] | new[1:]]
+            at, found = at[ends], found[ends]
+            _, one, times = np.unique(mix(found + mix(text[at].astype(np.uint64))), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), part.column("key").take(pa.array(text[at]))], ["seed", "key"])
+                [pa.array(found[one].view(np.int64)), part.column("key").take(pa.array(text[at[one]])), pa.array(times.astype(np.int32))],
+                ["seed", "key", "times"])
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = SentFragments()
         for part, data, texts, text, codes, starts, anchor, _ in parts(batches):
             shared = recurring(text[starts], anchor, part.column("alone"))
             starts, anchor = starts[shared], anchor[shared]
@@ -152,8 +177,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
             age = part.column("key").to_numpy()[text[begin]]
             # of equal fragments in this batch only the oldest need be compared
             order = np.lexsort([begin, ties[text[begin]], age])
-            _, one = np.unique(span_hashes(codes, begin[order], end[order]), return_index=True)
+            content, one = np.unique(span_hashes(codes, begin[order], end[order]), return_index=True)
             pick = order[one]
+            pick = pick[sent.add(content, age[pick])]
             begin, end = begin[pick], end[pick]
             ends = np.cumsum(end - begin)
             index = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + (end - begin), end - begin)
@@ -237,11 +263,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     most = INDEX_BYTES // (length + window)
-    told = (keyed.mapInArrow(seeds, "seed long, key long").groupBy("seed")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key")).where((F.col("n") == 1) | (F.col("n") > most)))
+    told = (keyed.mapInArrow(seeds, "seed long, key long, times int").groupBy("seed")
+            .agg(F.count(F.lit(1)).alias("texts"), F.sum("times").alias("n"), F.min("key").alias("key"))
+            .where((F.col("texts") == 1) | (F.col("n") > most)))
     # Written, so that the shuffles of one step are gone from disk when the next begins. Frequent
     # anchors, at most one in ``most``, stand in the row without a key.
-    alone = cut_lineage(told.groupBy(F.when(F.col("n") == 1, F.col("key")).alias("key"))
+    alone = cut_lineage(told.groupBy(F.when(F.col("texts") == 1, F.col("key")).alias("key"))
                         .agg(F.collect_list("seed").alias("alone")), "lone-anchors")
     row = alone.where("key is null").first()
     frequent = np.array(row.alone if row else [], np.int64).view(np.uint64)
