@@ -21,7 +21,7 @@ from propflow.llm.winnowing import BYTE_CODES, anchors, contained, mix, span_has
 from propflow.storage import cut_lineage
 
 #: Length of the anchors. Shorter ones are fewer, but recur by chance in texts of common words.
-SEED_BYTES = 24
+SEED_BYTES = 20
 #: Fragments indexed together, in bytes; all fragments of one anchor stay together, unless they
 #: may be more than this. The strings around such an anchor meet one by one.
 INDEX_BYTES = 1_500_000
