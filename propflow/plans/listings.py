@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from propflow.operators import listings as L
-from propflow.operators import neighbours
 from propflow.operators import market as M
-from propflow.operators import models
+from propflow.operators import models, neighbours, publishing
 from propflow.operators import similarity as S
 from propflow.sources.tables import read_table
 
@@ -167,3 +168,11 @@ def monthly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every active listing, the five most similarly priced ones of its kind and district."""
     return neighbours.similar_listings(read_table(spark, tables_dir, "flat_listings"))
+
+
+def publishable_listings(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """The listing history for sharing: pseudonyms for sellers, phone numbers in texts masked.
+
+    Keep the secret to give sellers the same pseudonyms in later copies; without one, each copy gets
+    a secret of its own that nobody knows."""
+    return publishing.publishable_listings(read_table(spark, tables_dir, "flat_listings"), secret or secrets.token_bytes(32))
