@@ -70,6 +70,20 @@ def test_landing_reader_keeps_line_numbers(spark, landing):
     assert got == sorted((f"landing/{n}", i, v) for n, i, v in all_lines())
 
 
+def test_line_numbers_run_on_over_splits(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    lines = {f"f{k}.json": [f'{{"id": {i}}}' if i % 7 else "" for i in range(3000 + k)] for k in range(3)}
+    write_files(folder, [(name, 1_700_000_000, rows) for name, rows in lines.items()])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        got = landing_batch(spark, folder)
+        assert spark.read.text(folder, lineSep="\n").rdd.getNumPartitions() > 12
+        assert sorted((r.file_name, r.line_no, r.value) for r in got.collect()) == [
+            (f"landing/{name}", i + 1, row) for name, rows in lines.items() for i, row in enumerate(rows)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_stream_to_parquet_and_restart(spark, scratch):
     folder = os.path.join(scratch, "landing")
     sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
