@@ -1,8 +1,8 @@
 """Exact duplicates by naming blocks of text.
 
-Texts are cut into blocks of fixed size. Sorting the distinct blocks gives each an integer
-name; then adjacent names are paired and the distinct pairs are sorted and named again, until
-one name is left for each text. Two texts get the same name only if they are equal character
+Texts are cut into blocks of fixed size. Distinct blocks are dealt to partitions and sorted
+there, and partition and rank give each an integer name; then adjacent names are paired and the
+distinct pairs are named in the same way, until one name is left for each text. Two texts get the same name only if they are equal character
 by character: no hash decides.
 """
 
@@ -23,9 +23,9 @@ def one_space(text: Column) -> Column:
 
 
 def _named(values: DataFrame, work: Workspace, table: str) -> DataFrame:
-    """Distinct rows in sorted order with an integer ``name`` each, written once so that the
-    names stay as they are if an executor is lost."""
-    ordered = values.distinct().orderBy(*values.columns)
+    """Distinct rows with an integer ``name`` each. Sorted partitions give a repeated task the same
+    names, and no text leaves the executors, as it would for a sort of the whole table."""
+    ordered = values.distinct().sortWithinPartitions(*values.columns)
     return work.write(ordered.withColumn("name", F.monotonically_increasing_id()), table)
 
 
