@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from propflow.llm.arrow_text import slices
 from propflow.llm.byte_bpe import default_vocabulary, read_vocabulary, task_encoder
+from propflow.storage import cut_lineage
 
 #: Lengths summed in one window; their totals then meet in a much shorter one.
 STRIPE = 4096
@@ -39,7 +40,8 @@ def length_totals(lengths: DataFrame) -> DataFrame:
     (the limit), documents_cut, tokens_total (of all documents), tokens_within (of those that
     fit), tokens_truncated (of all, each cut at the limit) and quantile (share that fits).
     """
-    counts = lengths.groupBy("n_tokens").count().withColumn("stripe", F.floor(F.col("n_tokens") / STRIPE))
+    # Written, since it is read twice and each reading would encode all texts.
+    counts = cut_lineage(lengths.groupBy("n_tokens").count(), "lengths").withColumn("stripe", F.floor(F.col("n_tokens") / STRIPE))
     counts = counts.withColumn("tokens", F.col("n_tokens") * F.col("count"))
     # Sums over longer documents: of whole stripes behind this one, and inside the stripe.
     behind = Window.orderBy(F.desc("stripe")).rowsBetween(Window.unboundedPreceding, -1)
