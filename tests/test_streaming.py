@@ -277,3 +277,23 @@ def test_timed_stream_takes_in_later_files_until_stopped(spark, scratch):
     job.join(30)
     assert ended and ended[0].exception() is None
     assert spark.read.parquet(sink).count() == sum(not blank(x) for _, _, lines in FILES[:2] for x in lines)
+
+
+def _many_files(scratch, n=30):
+    """A made-up backlog: one listing to a file, each file a minute younger than the last."""
+    folder = os.path.join(scratch, "backlog")
+    write_files(folder, [(f"g{i:02d}.json", T0 + i * 60_000, [env(i + 1, T0)]) for i in range(n)])
+    return folder
+
+
+def _batches(checkpoint):
+    return len([name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()])
+
+
+def test_zones_take_in_small_files_together(spark, scratch):
+    zones = os.path.join(scratch, "zones")
+    paths = J.write_zones(spark, _many_files(scratch), zones)
+    assert _batches(os.path.join(zones, "_checkpoints", "raw")) == 1
+    raw = spark.read.parquet(paths["raw"])
+    assert {(r.file_name, r.line_no) for r in raw.collect()} == {(f"backlog/g{i:02d}.json", 1) for i in range(30)}
+    assert spark.read.parquet(paths["clean"]).count() == 30
