@@ -297,3 +297,11 @@ def test_zones_take_in_small_files_together(spark, scratch):
     raw = spark.read.parquet(paths["raw"])
     assert {(r.file_name, r.line_no) for r in raw.collect()} == {(f"backlog/g{i:02d}.json", 1) for i in range(30)}
     assert spark.read.parquet(paths["clean"]).count() == 30
+
+
+def test_alerts_take_in_small_files_together(spark, scratch):
+    registry, out, checkpoint = spark.range(1, 3).toDF("list_id"), os.path.join(scratch, "alerts"), os.path.join(scratch, "ck")
+    J.new_listing_alerts(spark, _many_files(scratch), registry, out, checkpoint)
+    assert _batches(checkpoint) == 1
+    assert {(r.list_id, r.file_name) for r in spark.read.parquet(out).collect()} == {
+        (i + 1, f"backlog/g{i:02d}.json") for i in range(2, 30)}
