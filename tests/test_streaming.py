@@ -305,3 +305,10 @@ def test_alerts_take_in_small_files_together(spark, scratch):
     assert _batches(checkpoint) == 1
     assert {(r.list_id, r.file_name) for r in spark.read.parquet(out).collect()} == {
         (i + 1, f"backlog/g{i:02d}.json") for i in range(2, 30)}
+
+
+def test_summary_takes_in_small_files_together(spark, scratch):
+    out, checkpoint = os.path.join(scratch, "summary"), os.path.join(scratch, "ck")
+    J.market_summary_stream(spark, _many_files(scratch), out, checkpoint)
+    assert _batches(checkpoint) == 1
+    assert [r.n_listings for r in J.latest_updates(spark, out, ["region", "category"]).collect()] == [30]
