@@ -312,3 +312,15 @@ def test_summary_takes_in_small_files_together(spark, scratch):
     J.market_summary_stream(spark, _many_files(scratch), out, checkpoint)
     assert _batches(checkpoint) == 1
     assert [r.n_listings for r in J.latest_updates(spark, out, ["region", "category"]).collect()] == [30]
+
+
+def test_state_lies_in_no_more_partitions_than_tasks_run_at_once(spark, landing, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        J.serving_upsert(spark, landing, os.path.join(scratch, "serving"), os.path.join(scratch, "ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [name for name in os.listdir(os.path.join(scratch, "ck", "state", "0")) if name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
