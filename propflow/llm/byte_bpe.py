@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from propflow.llm.arrow_text import slices
 from propflow.llm.word_lexicon import MAX_WORD_BYTES, WordLexicon, build_lexicon
+from propflow.storage import cut_lineage
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,8 +35,6 @@ CACHED_WORDS = 150_000
 LEXICON_WORDS = 32_768
 #: Text coded at once. Ids take many times its size while Python holds them as numbers.
 CODED_BYTES = 500_000
-#: Texts, about, whose words are counted for the lexicon. Any lexicon gives the same ids.
-LEXICON_TEXTS = 20_000
 #: The split pattern cannot be matched on runs of white space much longer than this.
 LONG_SPACE = 50_000
 
@@ -145,13 +144,14 @@ def read_vocabulary(path: str) -> str:
         return f.read()
 
 
-def frequent_words(docs: DataFrame, text: str = "text", n: int = LEXICON_WORDS, texts: int = LEXICON_TEXTS) -> list[str]:
-    """The ``n`` most frequent space-separated words of a random sample of about ``texts`` texts."""
-    sample = docs.select(text).sample(min(1.0, texts / max(docs.count(), 1)), seed=1)
-    words = sample.select(F.explode(F.split(F.col(text), " ")).alias("word"))
+def frequent_words(docs: DataFrame, text: str = "text", n: int = LEXICON_WORDS) -> list[str]:
+    """The ``n`` most frequent space-separated words of all texts, ties by word."""
+    words = docs.select(F.explode(F.split(F.col(text), " ")).alias("word"))
     counts = (words.where(F.octet_length("word").between(1, MAX_WORD_BYTES - 1))
               .groupBy("word").count())
-    return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(n).collect()]
+    # Written first, so that the best of every partition meet in a task and only ``n`` words are fetched.
+    best = cut_lineage(counts.orderBy(F.desc("count"), "word").limit(n), "frequent-words")
+    return [r.word for r in best.orderBy(F.desc("count"), "word").collect()]
 
 
 def publish_lexicon(spark: SparkSession, vocabulary: str, words: list[str]) -> str:

@@ -140,3 +140,10 @@ def test_checksum_is_that_of_the_ids(spark, sf, library):
         ids = np.array([*library.encode(texts[p.doc_id], add_special_tokens=False).ids, 1], "<u4")
         assert p.doc_tokens == len(ids)
         assert p.ids_crc32 == zlib.crc32(ids[p.start:p.start + p.length].tobytes())
+
+
+def test_lexicon_counts_the_words_of_all_texts(spark):
+    docs = spark.range(30_000).select(F.concat_ws(" ", F.lit("often"), F.concat(F.lit("w"), "id")).alias("text"))
+    words = byte_bpe.frequent_words(docs, n=30_001)
+    assert words[0] == "often" and set(words[1:]) == {f"w{i}" for i in range(30_000)}
+    assert byte_bpe.frequent_words(docs, n=3) == ["often", "w0", "w1"]
