@@ -324,3 +324,17 @@ def test_state_lies_in_no_more_partitions_than_tasks_run_at_once(spark, landing,
         spark.conf.set("spark.sql.shuffle.partitions", before)
     parts = [name for name in os.listdir(os.path.join(scratch, "ck", "state", "0")) if name.isdigit()]
     assert len(parts) == spark.sparkContext.defaultParallelism
+
+
+def test_dedup_reads_only_batches_that_the_watermark_has_not_passed(spark, scratch, monkeypatch):
+    folder, sink, checkpoint = (os.path.join(scratch, name) for name in ("days", "sink", "ck"))
+    # A made-up delivery a day, each with the listing of the day before once more.
+    days = [(f"d{i}.json", T0 + i * DAY, [env(i, T0 + i * DAY), env(i + 1, T0 + (i + 1) * DAY)]) for i in range(6)]
+    opened = []
+    written = J._Watermark.written
+    monkeypatch.setattr(J._Watermark, "written", lambda self, batch_id: (written(self, batch_id), opened.append(set(self.open))))
+    for part in (days[:3], days[3:]):  # the second start finds the open batches in its tables
+        write_files(folder, part)
+        J.dedup_stream(spark, folder, sink, checkpoint)
+    assert opened == [{0}, {0, 1}, {1, 2}, {2, 3}, {3, 4}, {4, 5}]
+    assert sorted(r.list_id for r in J.dedup_result(spark, sink).collect()) == list(range(7))
