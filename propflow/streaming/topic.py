@@ -22,7 +22,7 @@ from propflow.operators.validation import validated
 from propflow.streaming.batches import earlier_batches, write_batch
 from propflow.streaming.jobs import clean_rows, file_sink
 from propflow.streaming.keyed import NO_END, KeyedTable, keep_newest
-from propflow.streaming.runner import AVAILABLE_NOW, run_chain, run_to_end, with_trigger
+from propflow.streaming.runner import AVAILABLE_NOW, run_chain, run_to_end, start_stream
 
 
 def topic_records(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -49,7 +49,7 @@ def ingest_raw(records: DataFrame, sink: str, checkpoint: str,
                trigger: dict | None = AVAILABLE_NOW) -> StreamingQuery:
     writer = (decode_records(records).writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
-    return run_to_end(with_trigger(writer, trigger).start(), trigger)
+    return run_to_end(start_stream(records.sparkSession, writer, trigger), trigger)
 
 
 DASHBOARD = "level INT, region_name STRING, area_name STRING, n_listings BIGINT, n_company BIGINT, mean_price DOUBLE"

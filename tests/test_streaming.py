@@ -10,9 +10,11 @@ import time
 from collections import defaultdict
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from propflow.streaming import jobs as J
 from propflow.streaming.landing import landing_batch
+from propflow.streaming.runner import CHECKPOINT_FILES, RENAMED_FILES
 from propflow.streaming.topic import ingest_raw
 from propflow.schemas import TOPIC_RECORD_SCHEMA
 from tests.test_landing import blank, lenient, reason
@@ -338,3 +340,10 @@ def test_dedup_reads_only_batches_that_the_watermark_has_not_passed(spark, scrat
         J.dedup_stream(spark, folder, sink, checkpoint)
     assert opened == [{0}, {0, 1}, {1, 2}, {2, 3}, {3, 4}, {4, 5}]
     assert sorted(r.list_id for r in J.dedup_result(spark, sink).collect()) == list(range(7))
+
+
+def test_streams_rename_checkpoint_files_and_leave_the_session_alone(spark, landing, scratch, monkeypatch):
+    before, used, start = spark.conf.get(CHECKPOINT_FILES, None), [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: (used.append(spark.conf.get(CHECKPOINT_FILES)), start(writer))[1])
+    J.stream_to_parquet(spark, landing, os.path.join(scratch, "flat"), os.path.join(scratch, "ck"))
+    assert used == [RENAMED_FILES] and spark.conf.get(CHECKPOINT_FILES, None) == before
