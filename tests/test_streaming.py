@@ -347,3 +347,10 @@ def test_streams_rename_checkpoint_files_and_leave_the_session_alone(spark, land
     monkeypatch.setattr(DataStreamWriter, "start", lambda writer: (used.append(spark.conf.get(CHECKPOINT_FILES)), start(writer))[1])
     J.stream_to_parquet(spark, landing, os.path.join(scratch, "flat"), os.path.join(scratch, "ck"))
     assert used == [RENAMED_FILES] and spark.conf.get(CHECKPOINT_FILES, None) == before
+
+
+def test_listing_volume_writes_one_file_a_batch(spark, landing, scratch):
+    out = os.path.join(scratch, "volume")
+    J.listing_volume(spark, landing, out, os.path.join(scratch, "ck"))
+    folders = [os.path.join(out, "groups", f"batch_id={i}") for i in range(len(FILES))]
+    assert [sum(name.endswith(".parquet") for name in os.listdir(folder)) for folder in folders] == [1] * len(FILES)
