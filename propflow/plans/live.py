@@ -42,12 +42,14 @@ class CrawlCycle:
 
 
 def run_crawl_cycle(spark: SparkSession, site: Site, registry: DataFrame, store: DataFrame, folder: str,
-                    per_task: int = 100, tasks: int = 8, stop_after_steps: int | None = None) -> CrawlCycle:
+                    per_task: int = 100, tasks: int = 8, stop_after_steps: int | None = None,
+                    most_steps: int = 200) -> CrawlCycle:
     """Request listing pages, merge their ids into the registry, request every listing that has no
     stored document, and save documents and registry below ``folder``.
 
     Up to ``tasks`` tasks ask at a time, ``per_task`` requests each; their answers, the documents among
-    them, are saved before the next requests go out. A failed request is an answer like any other:
+    them, are saved before the next requests go out. A cycle of very many listings asks more at a time, so
+    that it is saved in about ``most_steps`` steps. A failed request is an answer like any other:
     gone ids leave the registry, those that failed or came back empty are left for the next cycle.
 
     ``folder`` stands for one cycle. A stopped cycle that is run again with the same folder goes on
@@ -61,7 +63,7 @@ def run_crawl_cycle(spark: SparkSession, site: Site, registry: DataFrame, store:
     frontier = merged.join(C.crawl_frontier(merged, store), "list_id", "left_semi")
     judged = lambda requests: with_outcome(ask(requests)).select("list_id", "is_new", "payload", "outcome")
     log = run_fetch(spark, site.listings(frontier), judged, f"{folder}/listings", per_task, tasks, stop_after_steps,
-                    partition_by=("outcome",))
+                    partition_by=("outcome",), most_steps=most_steps)
     saved = response_log(spark, log, merged.selectExpr("list_id", "is_new", "'' AS payload", "'' AS outcome").schema)
     answers = saved.select("list_id", "is_new", "outcome", F.when(F.col("outcome") == OK, F.col("payload")).alias("payload"))
     documents = answers.where(F.col("outcome") == OK).select(F.col("list_id").cast("string").alias("id"), "payload")
