@@ -204,9 +204,10 @@ def mark_personal_data(docs: DataFrame) -> DataFrame:
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with personal data and disclosing terms taken out of ``text``."""
-    packed = docs.select(F.struct("*").alias("row_"), "doc_id", "text")
-    marked = mark_personal_data(packed)
-    return marked.select(*(F.when(F.col("row_.text").isNotNull(), F.col("clean_text")).alias(c) if c == "text" else F.col(f"row_.`{c}`")
+    # The text travels once, beside the other columns.
+    others = F.struct(F.lit(0).alias("no_text_"), *(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    marked = mark_personal_data(docs.select(others.alias("row_"), "doc_id", "text"))
+    return marked.select(*(F.when(F.col("text").isNotNull(), F.col("clean_text")).alias(c) if c == "text" else F.col(f"row_.`{c}`")
                            for c in docs.columns))
 
 

@@ -102,3 +102,12 @@ def test_very_long_numbers():
     zeros = "0" * 5000  # made up: an address with one endless part, and one that is no address
     assert disclosure.find_personal_data(f"{zeros}1.2.3.4 {zeros}.9.9.9 1.1.{'7' * 5000}.1") == [
         ("ip", 0, 5007), ("ip", 5008, 5008 + 5006)]
+
+
+def test_texts_travel_once_and_nulls_stay(spark, monkeypatch):
+    # Made-up address, for the test only.
+    docs = spark.createDataFrame([(1, "Mail to ann@example.org now", 7), (2, None, 8)], "doc_id long, text string, n int")
+    passed, mark = [], disclosure.mark_personal_data
+    monkeypatch.setattr(disclosure, "mark_personal_data", lambda rows: (passed.append(rows.schema), mark(rows))[1])
+    assert sorted(map(tuple, disclosure.sanitise(docs).collect())) == [(1, "Mail to <email> now", 7), (2, None, 8)]
+    assert "text" not in passed[0]["row_"].dataType.names
