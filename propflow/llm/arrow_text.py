@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at once; numpy needs some tens of bytes of memory for each byte of it.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -23,6 +23,8 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
         end = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
         yield batch.slice(start, end - start)
         start = end
+    # Workers outlive their tasks: what they keep for later is missing to the next step.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

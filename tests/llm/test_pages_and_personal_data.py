@@ -3,7 +3,10 @@
 import random
 import re
 
+import pyarrow as pa
+
 from propflow.llm import disclosure, page_text
+from propflow.llm.arrow_text import slices
 
 PAGE = """<html><head><title>t</title><script>var a="</p>";</script></head><body>
 <header>Site</header><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div>{body}
@@ -111,3 +114,9 @@ def test_texts_travel_once_and_nulls_stay(spark, monkeypatch):
     monkeypatch.setattr(disclosure, "mark_personal_data", lambda rows: (passed.append(rows.schema), mark(rows))[1])
     assert sorted(map(tuple, disclosure.sanitise(docs).collect())) == [(1, "Mail to <email> now", 7), (2, None, 8)]
     assert "text" not in passed[0]["row_"].dataType.names
+
+
+def test_texts_are_taken_a_megabyte_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 1000] * 4000})
+    parts = list(slices(batch, "text"))
+    assert sum(map(len, parts)) == 4000 and max(map(len, parts)) <= 1000
