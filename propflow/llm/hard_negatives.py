@@ -6,6 +6,9 @@ into segments, and each segment's mean and deviation are stored with it. The inn
 segments is the product of their means, give or take the product of their deviations (both times the
 segment's length), so sums of these bound a score. Long segments rule out rows first, then the
 shorter ones inside them, and only what can still matter is scored exactly.
+
+Both sides of every join grow with the table, also where their files are small, so none is broadcast:
+the driver would have to hold it.
 """
 
 from __future__ import annotations
@@ -121,7 +124,7 @@ def _best_of_all(anchors: DataFrame, rows: DataFrame, same_label: bool, k: int)
     last = rows.agg(F.max("block")).first()[0] or 0
     side = lambda blocks, name: blocks.select(*[F.col(c).alias(f"{name}_{c}") for c in ("block", *_PARTS)])
     met = side(anchors, "a").withColumn("b_block", F.explode(F.sequence(F.lit(0), F.lit(last))))
-    pairs = met.join(side(rows, "b"), "b_block")
+    pairs = met.join(side(rows, "b").hint("merge"), "b_block")
     scored = pairs.groupBy("b_block", "a_block").applyInArrow(run, SCORED)
     place = F.row_number().over(Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "other_id"))
     return scored.withColumn("place", place).where(F.col("place") <= k)
@@ -160,9 +163,9 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5,
               .agg(F.map_from_entries(F.collect_list(F.struct("place", open_window))).alias("open")))
     windows = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(positives)),
                                     lambda p: F.coalesce(F.try_element_at("open", p), window(1, 0))))
-    bounded = anchors.join(opened, "id").withColumn("windows", windows).drop("open")
+    bounded = anchors.join(opened.hint("merge"), "id").withColumn("windows", windows).drop("open")
     far = _best_of_all(pack_vectors(bounded, BLOCK_ANCHORS, scale), blocks, False, negatives)
     return (far.withColumn("positive", F.col("slot") + 1)
-            .join(near.withColumnRenamed("place", "positive"), ["anchor_id", "positive"])
+            .join(near.withColumnRenamed("place", "positive").hint("merge"), ["anchor_id", "positive"])
             .select("anchor_id", "positive_id", F.col("place").alias("rank"), F.col("other_id").alias("negative_id"),
                     "positive_score", F.col("score").alias("negative_score")))

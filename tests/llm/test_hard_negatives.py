@@ -61,3 +61,9 @@ ODD = [(0, 1, [1.0, 0.5], None), (0, 1, [1.0, 0.5], None), (1, 1, [2.0], None),
 def test_odd_rows(spark):
     assert mined(spark, ODD, 10) == brute(ODD, 10)
     assert mined(spark, [], 10) == set()
+
+
+def test_no_side_of_a_join_passes_through_the_driver(spark):
+    found = mine_hard_negatives(spark.createDataFrame(ODD, SCHEMA), F.col("id") % 10 == 0)
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
