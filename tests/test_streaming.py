@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
 from propflow.streaming import jobs as J
+from propflow.streaming import runner
 from propflow.streaming.landing import landing_batch
 from propflow.streaming.runner import CHECKPOINT_FILES, RENAMED_FILES
 from propflow.streaming.topic import ingest_raw
@@ -354,3 +355,20 @@ def test_listing_volume_writes_one_file_a_batch(spark, landing, scratch):
     J.listing_volume(spark, landing, out, os.path.join(scratch, "ck"))
     folders = [os.path.join(out, "groups", f"batch_id={i}") for i in range(len(FILES))]
     assert [sum(name.endswith(".parquet") for name in os.listdir(folder)) for folder in folders] == [1] * len(FILES)
+
+
+def test_replaced_log_files_do_not_pile_up(spark, tmp_path, monkeypatch):
+    for name in runner.FILE_LOGS:
+        monkeypatch.setitem(runner.FILE_LOGS, name, "0s")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(13):
+        (landing / f"{i}.json").write_text(f'{{"id": {i}}}\n')
+    spark.conf.set("spark.sql.streaming.minBatchesToRetain", "1")
+    try:
+        J.stream_to_parquet(spark, str(landing), str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    finally:
+        spark.conf.unset("spark.sql.streaming.minBatchesToRetain")
+    for log in ("checkpoint/sources/0", "sink/_spark_metadata"):
+        assert len([f for f in os.listdir(tmp_path / log) if not f.startswith(".")]) < 6
+    assert sorted(int(r.envelope_id) for r in spark.read.parquet(str(tmp_path / "sink")).collect()) == list(range(13))
