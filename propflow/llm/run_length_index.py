@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from propflow.llm.arrow_text import slices, text_bytes
 from propflow.llm.repeated_passages import LAST_ID, recurring
-from propflow.llm.winnowing import BYTE_CODES, anchors, contained, mix, span_hashes
+from propflow.llm.winnowing import BYTE_CODES, Summed, anchors, contained, mix, span_hashes
 from propflow.storage import cut_lineage
 
 #: Length of the anchors. Shorter ones are fewer, but recur by chance in texts of common words.
@@ -25,6 +25,9 @@ SEED_BYTES = 20
 #: Fragments indexed together, in bytes; all fragments of one anchor stay together, unless they
 #: may be more than this. The strings around such an anchor meet one by one.
 INDEX_BYTES = 1_500_000
+#: A place is a hash of its text, which tells texts of one id apart, and behind it so many bits for where in the text.
+PLACE_BITS = 31
+IN_TEXT = (1 << PLACE_BITS) - 1
 
 
 class RunLengthIndex:
@@ -53,27 +56,41 @@ class RunLengthIndex:
     @staticmethod
     def _sorted_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Suffixes in order, and whether each agrees with the one before on ``length`` letters."""
-        n, known = len(text), min(7, length)
-        rank = text.copy()
+        n, agree = len(text), None
+        letters = np.cumsum(np.bincount(text) > 0)
+        bits = int(letters[-1]).bit_length()
+        known, letters = min(63 // bits, length), letters[text]
+        key = letters
         for i in range(1, known):
-            rank = (rank << 9) | np.roll(text, -i)
-        agree = None
+            key = (key << bits) | np.roll(letters, -i)
+        order = np.argsort(key)
+        key, tied, rank = key[order], np.arange(n), np.empty(n, np.int64)
+        # As many ranks as fit into a number are compared at once: most often three.
+        bits = n.bit_length()
+        times = 63 // bits
         while True:
-            order = np.argsort(rank)
-            step = np.diff(rank[order], prepend=-1) != 0
-            rank[order] = np.cumsum(step)
-            if agree is None and 2 * known > length:
-                agree = rank.copy(), length - known
-            if rank[order[-1]] == n or known >= n:
+            head = np.flatnonzero(np.diff(key, prepend=-1))
+            size = np.diff(head, append=len(tied))
+            rank[order[tied]] = np.repeat(tied[head], size)
+            if agree is None and times * known >= length:
+                agree = rank.copy(), [*range(0, length - known, known), length - known]
+            tied = tied[np.repeat(size > 1, size)]  # only these places are still to be sorted
+            if not len(tied) or known >= n:
                 break
-            rank = (rank << 32) | np.roll(rank, -known)
-            known *= 2
-        if agree is None:
-            return order, np.zeros(n, bool)
-        ranks, shift = agree
-        head, tail = ranks[order], ranks[(order + shift) % n]
+            at = order[tied]
+            key = rank[at]
+            for i in range(1, times):
+                key = (key << bits) | rank[(at + i * known) % n]
+            by = np.argsort(key)
+            order[tied], key = at[by], key[by]
+            known *= times
         same = np.zeros(n, bool)
-        same[1:] = (head[1:] == head[:-1]) & (tail[1:] == tail[:-1])
+        if agree is not None:
+            ranks, shifts = agree
+            same[1:] = True
+            for shift in shifts:
+                part = ranks[(order + shift) % n]
+                same[1:] &= part[1:] == part[:-1]
         return order, same
 
     def stream(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,15 +152,17 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     seed = min(SEED_BYTES, length)
     window = length - seed + 1
+    digest = F.hash("text")  # its last 20 bits come first
+    one_text = F.xxhash64("key", "tie").alias("one_text")
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(LAST_ID)).alias("key"),
-                        F.pmod(F.hash("text"), F.lit(1 << 20)).cast("long").alias("tie"))
+                        (F.pmod(digest, F.lit(1 << 20)).cast("long") * 4096 + F.shiftrightunsigned(digest, 20)).alias("tie")).withColumn("one_text", one_text)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for part in slices(batch, "text"):
                 data, texts = text_bytes(part.column("text"))
                 text = np.repeat(np.arange(len(part)), np.diff(texts))
-                codes = BYTE_CODES[data]
+                codes = Summed(BYTE_CODES[data])
                 yield part, data, texts, text, codes, *anchors(codes, texts[1:][text], seed, window)
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,17 +176,35 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
             new = np.diff(around[order].view(np.int64), prepend=0, append=0) != 0
             new[:1] = new[-1:] = True
             ends = order[new[:-1] | new[1:]]
-            at, found = at[ends], found[ends]
-            _, one, times = np.unique(mix(found + mix(text[at].astype(np.uint64))), return_index=True, return_counts=True)
+            _, one, times = np.unique(mix(found[ends] + mix(text[at[ends]].astype(np.uint64))), return_index=True, return_counts=True)
+            one = ends[one]
+            row = text[at[one]]
+            number = one - np.searchsorted(at, texts[:-1])[row]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found[one].view(np.int64)), part.column("key").take(pa.array(text[at[one]])), pa.array(times.astype(np.int32))],
-                ["seed", "key", "times"])
+                [pa.array(found[one].view(np.int64)), part.column("one_text").take(pa.array(row)), pa.array((times << PLACE_BITS) | number)],
+                ["seed", "one_text", "times_number"])
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Parts with the starts whose anchor other texts have too. Its lone anchors come with a text as
+        their numbers in it, which take far less room than the anchors."""
+        for part, data, texts, text, codes, starts, anchor, at in parts(batches):
+            numbers = part.column("alone").fill_null([])
+            row = np.repeat(np.arange(len(part)), numbers.value_lengths().to_numpy())
+            first = np.searchsorted(at, texts)
+            lone = first[row] + numbers.flatten().to_numpy()
+            own = lone < first[row + 1]  # two texts of one id might share their hash
+            row, lone = row[own], at[lone[own]]
+            found = np.maximum(span_hashes(codes, lone, lone + seed), np.uint64(1))
+            alone = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32)),
+                                             pa.array(found.view(np.int64)))
+            shared = recurring(text[starts], anchor, alone)
+            yield part, data, texts, text, codes, starts[shared], anchor[shared]
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = SentFragments()
-        for part, data, texts, text, codes, starts, anchor, _ in parts(batches):
-            shared = recurring(text[starts], anchor, part.column("alone"))
-            starts, anchor = starts[shared], anchor[shared]
+        for part, data, texts, text, codes, starts, anchor in candidates(batches):
+            if not len(starts):
+                continue
             # neighbouring strings with one anchor travel as one fragment, those of a frequent one alone
             single = contained(anchor, frequent)
             anchor[single] = span_hashes(codes, starts[single], starts[single] + length)
@@ -184,7 +221,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
             begin, end = begin[pick], end[pick]
             ends = np.cumsum(end - begin)
             index = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + (end - begin), end - begin)
-            place = (ties[text[begin]] << 36) | (begin - texts[text[begin]])
+            place = (ties[text[begin]] << PLACE_BITS) | (begin - texts[text[begin]])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor[head][pick].view(np.int64)), pa.array(age[pick]), pa.array(place),
                  pa.Array.from_buffers(pa.binary(), len(pick), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)),
@@ -229,14 +266,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
             yield firsts(pa.Table.from_batches(waiting))
 
     def removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, texts, text, codes, starts, anchor, _ in parts(batches):
-            starts = starts[recurring(text[starts], anchor, part.column("alone"))]
+        for part, data, texts, text, codes, starts, _ in candidates(batches):
             lists = part.column("firsts").fill_null([])
             row = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
             place = lists.flatten().field("place").to_numpy()
             size = lists.flatten().field("n").to_numpy()
-            mine = (place >> 36) == part.column("tie").to_numpy()[row]
-            begin, size = texts[row[mine]] + (place[mine] & ((1 << 36) - 1)), size[mine]
+            begin = texts[row] + (place & IN_TEXT)
             steps = np.zeros(len(data) + 1, np.int32)
             np.add.at(steps, begin, 1)
             np.add.at(steps, begin + size, -1)
@@ -244,7 +279,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
             # a text may repeat a string that it holds first; such starts stay as well
             others = starts[~first[starts]]
             has_first, has_other = np.zeros((2, len(part)), bool)
-            has_first[row[mine]], has_other[text[others]] = True, True
+            has_first[row], has_other[text[others]] = True, True
             others, held = others[has_first[text[others]]], np.flatnonzero(first)
             held = held[has_other[text[held]]]
             own = lambda at: mix(span_hashes(codes, at, at + length) + text[at].astype(np.uint64))
@@ -264,21 +299,25 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     most = INDEX_BYTES // (length + window)
-    told = (keyed.mapInArrow(seeds, "seed long, key long, times int").groupBy("seed")
-            .agg(F.count(F.lit(1)).alias("texts"), F.sum("times").alias("n"), F.min("key").alias("key"))
-            .where((F.col("texts") == 1) | (F.col("n") > most)))
+    lone, number = F.col("texts") == 1, F.col("number").bitwiseAND(IN_TEXT).cast("int")
+    told = (keyed.select("text", "one_text").mapInArrow(seeds, "seed long, one_text long, times_number long").groupBy("seed")
+            .agg(F.count(F.lit(1)).alias("texts"), F.sum(F.shiftright("times_number", PLACE_BITS)).alias("n"),
+                 F.min("one_text").alias("one_text"), F.min("times_number").alias("number"))
+            .where(lone | (F.col("n") > most)))
     # Written, so that the shuffles of one step are gone from disk when the next begins. Frequent
-    # anchors, at most one in ``most``, stand in the row without a key.
-    alone = cut_lineage(told.groupBy(F.when(F.col("texts") == 1, F.col("key")).alias("key"))
-                        .agg(F.collect_list("seed").alias("alone")), "lone-anchors")
-    row = alone.where("key is null").first()
-    frequent = np.array(row.alone if row else [], np.int64).view(np.uint64)
-    seeded = keyed.join(alone, "key", "left").select("key", "tie", "doc_id", "text", "alone")
+    # anchors, at most one in ``most``, stand in the row without a text.
+    alone = cut_lineage(told.groupBy(F.when(lone, F.col("one_text")).alias("one_text"))
+                        .agg(F.collect_list(F.when(lone, number)).alias("alone"),
+                             F.collect_list(F.when(~lone, F.col("seed"))).alias("frequent")), "lone-anchors")
+    row = alone.where("one_text is null").first()
+    frequent = np.array(row.frequent if row else [], np.int64).view(np.uint64)
+    seeded = keyed.join(alone.drop("frequent"), "one_text", "left").select("one_text", "key", "tie", "doc_id", "text", "alone")
     met = (seeded.mapInArrow(fragments, "seed long, key long, place long, fragment binary")
            .repartition("seed").sortWithinPartitions("seed"))
-    firsts = cut_lineage(met.mapInArrow(index, "key long, place long, n long").groupBy("key").agg(
-        F.collect_list(F.struct("place", "n")).alias("firsts")), "first-holders")
-    return seeded.join(firsts, "key", "left").select("doc_id", "text", "tie", "alone", "firsts").mapInArrow(
+    firsts = cut_lineage(met.mapInArrow(index, "key long, place long, n long")
+                         .withColumn("tie", F.shiftright("place", PLACE_BITS)).groupBy(one_text)
+                         .agg(F.collect_list(F.struct("place", "n")).alias("firsts")), "first-holders")
+    return seeded.join(firsts, "one_text", "left").select("doc_id", "text", "alone", "firsts").mapInArrow(
         removal, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -40,8 +40,20 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
                  for m in (_MULTIPLIER, _INVERSE))
 
 
-def _sums(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class Summed:
+    """Codes that are hashed several times: their running totals are made once for all."""
+
+    def __init__(self, codes: np.ndarray):
+        self.sums, self._length = _sums(codes), len(codes)
+
+    def __len__(self) -> int:
+        return self._length
+
+
+def _sums(codes: np.ndarray | Summed) -> tuple[np.ndarray, np.ndarray]:
     """Running totals of the weighted codes, and what undoes the weight at each start."""
+    if isinstance(codes, Summed):
+        return codes.sums
     # One size of tables serves all but very long sequences, so they are seldom made anew.
     up, down = _powers(1 << max(21, (len(codes) + 1).bit_length()))
     total = np.zeros(len(codes) + 1, np.uint64)
@@ -49,13 +61,13 @@ def _sums(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return total, down
 
 
-def span_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def span_hashes(codes: np.ndarray | Summed, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of ``codes[start:end]`` for each pair; equal contents get equal hashes."""
     total, down = _sums(codes)
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 
-def gram_hashes(codes: np.ndarray, gram: int) -> np.ndarray:
+def gram_hashes(codes: np.ndarray | Summed, gram: int) -> np.ndarray:
     """A hash of each run of ``gram`` codes, as many as fit."""
     total, down = _sums(codes)
     n = max(0, len(codes) - gram + 1)
@@ -72,7 +84,7 @@ def sliding(values: np.ndarray, window: int, pick=np.minimum) -> np.ndarray:
     return values
 
 
-def anchors(codes: np.ndarray, ends: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchors(codes: np.ndarray | Summed, ends: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of sequences that stand one after the other in ``codes``.
 
     ``ends`` has the end of the sequence that each item belongs to. Returns the starts of all

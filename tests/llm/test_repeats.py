@@ -1,5 +1,6 @@
 """Repeated word passages and byte strings against a plain pass over all windows."""
 
+import os
 import random
 import re
 
@@ -105,6 +106,22 @@ def test_common_phrase_in_new_surroundings(spark, monkeypatch):
     assert got == plain_byte_removal(docs)
 
 
+def test_what_is_noted_of_unrepeated_text_is_small(spark, monkeypatch):
+    pick, written = random.Random(5), {}
+    docs = [(i, "".join(pick.choices("abcdefghijklmnop ", k=3000))) for i in range(300)]
+    write = run_length_index.cut_lineage
+
+    def weighed(df, job):
+        table = write(df, job)
+        written[job] = sum(os.path.getsize(f.removeprefix("file:")) for f in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(run_length_index, "cut_lineage", weighed)
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+    assert run_length_index.remove_repeated_bytes(frame).where("n_removed > 0").count() == 0
+    assert written["lone-anchors"] < 0.2 * 300 * 3000
+
+
 def test_index_finds_the_oldest_text_of_each_string():
     pick = random.Random(2)
     for length in (3, 9, 20):
